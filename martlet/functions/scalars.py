@@ -92,8 +92,8 @@ def lenient_date(c: ColumnOrName) -> Column:
     """
     text = F.trim(_col(c))
     return (
-        F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-        .when(text.rlike(DMY_DATE_TEXT), F.try_to_date(text, F.lit("dd/MM/yyyy")))
+        F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+        .when(text.rlike(DMY_DATE_TEXT), F.try_to_date(text, "dd/MM/yyyy"))
     )
 
 
@@ -105,7 +105,7 @@ def month_start(c: ColumnOrName) -> Column:
 def date_from_file_name(c: ColumnOrName) -> Column:
     """The load date stamped as yyyymmdd at the end of a file name."""
     stamp = F.regexp_extract(_col(c), FILE_DATE_STAMP, 1)
-    return F.when(stamp != F.lit(""), F.try_to_date(stamp, F.lit("yyyyMMdd")))
+    return F.when(stamp != F.lit(""), F.try_to_date(stamp, "yyyyMMdd"))
 
 
 def surrogate_key() -> Column:
