@@ -57,6 +57,11 @@ ADDRESS_DOCUMENT_SCHEMA = StructType(
 )
 
 
+FLAT_ADDRESS_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("consumer_id", "state", "city", "street", "mobile_no")]
+)
+
+
 class EmptyInputError(ValueError):
     """A feed produced no rows where the job requires some."""
 
