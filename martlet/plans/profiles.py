@@ -297,12 +297,12 @@ GROUP BY 1, 2, 3, 4
 """
 
 CHILD_DIM_UPSERT_SQL = """
-SELECT regis_cnsm_id, child_id, arg_max(regis_cty_code, k) AS regis_cty_code, arg_max(child_nb, k) AS child_nb,
-       arg_max(child_gender, k) AS child_gender, max(ins_dt) AS last_ins_dt
-FROM (SELECT *, (ins_dt, coalesce(child_nb IS NOT NULL, false), child_nb, child_gender IS NOT NULL, child_gender,
-                 regis_cty_code IS NOT NULL, regis_cty_code) AS k
+SELECT regis_cnsm_id, child_id, regis_cty_code, child_nb, child_gender, ins_dt AS last_ins_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY regis_cnsm_id, child_id
+                                   ORDER BY ins_dt DESC, child_nb DESC NULLS LAST, child_gender DESC NULLS LAST,
+                                            regis_cty_code DESC NULLS LAST) AS rn
       FROM profiles WHERE child_id IS NOT NULL)
-GROUP BY 1, 2
+WHERE rn = 1
 """
 
 CONSUMER_CONTACT_SQL = f"""
