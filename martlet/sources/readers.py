@@ -156,6 +156,8 @@ def read_delimited(
         .option("sep", delimiter)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
         .csv(path)
