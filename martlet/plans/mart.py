@@ -396,3 +396,14 @@ SELECT 'regis_dim' AS target, (SELECT count(*) FROM ({REGIS_DIM_SQL})) AS rows
 UNION ALL SELECT 'child_dim', (SELECT count(*) FROM ({CHILD_DIM_SQL}))
 UNION ALL SELECT 'rtl_txn_fct', (SELECT count(*) FROM ({RETAIL_TXN_FACT_SQL}))
 """
+
+
+def run_sql_transform(spark: SparkSession, inputs: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
+    """Run a configured SQL text over named inputs, each registered as a temporary view.
+
+    Lets a target be defined by SQL instead of code; ``args`` become named
+    parameters (``:load_date``), so a date is never pasted into the text.
+    """
+    for name, df in inputs.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})

@@ -223,3 +223,14 @@ def test_load_date_filter_prunes_staged_partitions(spark, tmp_root):
 
 def test_duckdb_is_available():
     assert duckdb.connect().execute("SELECT 1").fetchone()[0] == 1
+
+
+def test_sql_transform_over_named_inputs(spark, small_dir):
+    inputs = mart.MartInputs.from_tables(spark, small_dir)
+    sql = (
+        "SELECT DISTINCT regis_cnsm_id, regis_cty_code, child_id, child_nb, child_gender, ins_dt "
+        "FROM cp WHERE ins_dt = CAST(:load_date AS DATE)"
+    )
+    got = mart.run_sql_transform(spark, {"cp": inputs.profiles}, sql, {"load_date": "2024-03-01"})
+    expect = mart.child_dim_rows(inputs.profiles, "2024-03-01").drop("child_key")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
