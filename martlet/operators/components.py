@@ -1,12 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Uses the alternating large-star / small-star algorithm (Kiveris et al.,
-"Connected Components in MapReduce and Beyond", SoCC 2014). Every round is a
-pair of aggregations and joins over the edge list, so a node with a huge
-number of neighbours is handled by partial aggregation and split joins rather
-than by one task. Each round is checkpointed to the shared checkpoint folder,
-which keeps the plan short and lets a lost executor recompute one round only.
-The loop runs on the driver but only reads one number per round.
+Every node starts with the smallest node among itself and its neighbours as
+its label. A round gives each node the smallest label among its neighbours,
+then follows labels one step further (the label's own label), so that distances
+to the smallest node about halve. Rounds go on until no label changes.
+
+Nodes with very many neighbours do not pile up in one task: minima are combined
+before they are shuffled, and each join reads checkpointed tables on both
+sides, which lets Spark split a skewed key. Checkpoints lie in the shared
+checkpoint folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,41 +19,24 @@ from pyspark.sql import functions as F
 from martlet.session import ensure_checkpoint_dir
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = _symmetric(edges)
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return sym.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct()
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = low.select("u", F.col("m").alias("v"))
-    return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
-
-
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node of ``edges`` (columns ``u``, ``v``) with the smallest node of its component.
 
-    Returns columns ``node`` and ``component``.
+    Returns columns ``node`` and ``component``. Edges with a null end, or from a
+    node to itself, are ignored. Raises RuntimeError if labels still change after ``max_rounds`` rounds.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = edges.select("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    current = current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    ensure_checkpoint_dir(edges.sparkSession)
+    known = edges.select("u", "v").where(F.col("u") != F.col("v"))
+    both = known.unionByName(known.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("component")).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    labels = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    roots = current.select(F.col("v").alias("node")).distinct().join(labels, "node", "left_anti").withColumn(
-        "component", F.col("node")
-    )
-    return labels.select("node", F.least("node", "component").alias("component")).unionByName(roots)
+        near = both.join(labels.withColumnRenamed("node", "v"), "v").select(F.col("u").alias("node"), "component", F.lit(None).alias("old"))
+        own = labels.select("node", "component", F.col("component").alias("old"))
+        lower = own.unionByName(near).groupBy("node").agg(F.min("component").alias("component"), F.min("old").alias("old")).checkpoint()
+        parents = lower.select(F.col("node").alias("component"), F.col("component").alias("parent"))
+        moved = lower.join(parents, "component").select("node", F.col("parent").alias("component"), "old").checkpoint()
+        changed = moved.where(F.col("component") != F.col("old")).limit(1).count()
+        labels = moved.drop("old")
+        if not changed:
+            return labels
+    raise RuntimeError(f"labels still change after {max_rounds} rounds; raise max_rounds")

@@ -8,6 +8,8 @@ import random
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from martlet.operators.components import connected_components
 from martlet.operators.latest import latest_per_key
 from martlet.operators.ranking import count_strictly_below
@@ -99,3 +101,10 @@ def test_connected_components_match_union_find(spark):
         members.setdefault(find(n), []).append(n)
     expect = {n: min(group) for group in members.values() for n in group}
     assert got == expect
+
+
+def test_unfinished_components_are_an_error(spark):
+    chain = spark.range(40).selectExpr("id AS u", "id + 1 AS v")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=2)
+    assert {r.component for r in connected_components(chain).collect()} == {0}
