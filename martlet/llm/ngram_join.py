@@ -22,15 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.llm.hashing import BASE, mix, ngram_hashes
 from martlet.operators.components import connected_components
 from martlet.plans.tables import read_table
 from martlet.session import ensure_checkpoint_dir
 
 BLOCK = 256
-CHUNK_WORDS = 1 << 17
-_BASE = 0x9E3779B97F4A7C15
-_BYTES = np.random.default_rng(1).integers(1, 2**64, 256, dtype=np.uint64)
-_powers = (np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64))
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -45,38 +42,9 @@ def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tu
     raise ValueError(f"recall {recall} at similarity {similarity} needs more than {most_hashes} hashes")
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base, and of its inverse modulo 2**64."""
-    global _powers
-    if len(_powers[0]) < n:
-        tables = np.empty((2, 2 * n), dtype=np.uint64)
-        tables[:, 0] = 1
-        tables[0, 1:], tables[1, 1:] = _BASE, pow(_BASE, -1, 2**64)
-        _powers = tuple(np.cumprod(tables, axis=1, dtype=np.uint64))
-    return _powers
-
-
 def ngram_set(words: list[str], n: int) -> np.ndarray:
     """Sorted distinct hashes of the word n-grams; a shorter text has one n-gram of all its words."""
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    n, parts = min(n, len(words)), []
-    for at in range(0, len(words) - n + 1, CHUNK_WORDS):
-        data = np.frombuffer(" ".join(words[at : at + CHUNK_WORDS + n - 1]).encode("utf-8", "replace"), dtype=np.uint8)
-        spaces = np.flatnonzero(data == 32)
-        starts, ends = np.concatenate([[0], spaces + 1]), np.concatenate([spaces, [len(data)]])
-        power, inverse = _power_tables(len(data) + 1)
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTES[data] * power[: len(data)], out=sums[1:])
-        first = starts[: len(starts) - n + 1]
-        parts.append((sums[ends[n - 1 :]] - sums[first]) * inverse[first])
-    return np.unique(_mix(np.concatenate(parts)))
+    return np.unique(ngram_hashes(words, min(n, len(words)))) if words else np.zeros(0, dtype=np.uint64)
 
 
 def band_keys(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -87,7 +55,7 @@ def band_keys(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
         least = np.minimum(least, (grams[at : at + 4096, None] * factors).min(axis=0))
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for column in least.reshape(bands, rows).T:
-        keys = _mix(keys * np.uint64(_BASE) + column)
+        keys = mix(keys * np.uint64(BASE) + column)
     return keys.astype(np.int64)
 
 

@@ -197,11 +197,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return full.unionByName(dealt.groupBy("_group").applyInPandas(packed, full.schema)).drop("_row")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
-    """Tokenise, cut and pack documents; see ``token_pieces`` and ``pack_pieces``."""
-    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, with_ids=with_ids), capacity)
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+    """Tokenise, cut and pack documents; see ``token_pieces`` and ``pack_pieces``.
+
+    Without a path, the tokenizer is ``word_bpe_49k.json`` in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_pieces(token_pieces(docs, path, capacity, with_ids=with_ids), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces in sequences of 2048 tokens; the tokenizer lies in the folder TOKENIZER_DIR."""
-    return pack_documents(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Every document's pieces in sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))

@@ -20,20 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.llm.hashing import mix
 from martlet.plans.tables import read_table
 from martlet.session import ensure_checkpoint_dir
 
 ROUNDS = 6
 
 
-def _mixed(x: np.ndarray, key: int) -> np.ndarray:
-    """A 64-bit hash of each number under ``key`` (the splitmix64 finaliser)."""
-    z = x.astype(np.uint64) + np.uint64(key)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
-
-
 def permute(numbers: np.ndarray, n: int, seed: int) -> np.ndarray:
     """Permute numbers of 0..n-1 among themselves.
 
@@ -49,7 +42,7 @@ def permute(numbers: np.ndarray, n: int, seed: int) -> np.ndarray:
     while len(walking):
         left, right = np.divmod(out[walking], side)
         for key in keys:
-            left, right = right, (left + (_mixed(right, key) % np.uint64(side)).astype(np.int64)) % side
+            left, right = right, (left + (mix(right.astype(np.uint64) + np.uint64(key)) % np.uint64(side)).astype(np.int64)) % side
         out[walking] = left * side + right
         walking = walking[out[walking] >= n]
     return out

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from martlet.llm import ngram_join
+from martlet.llm import hashing, ngram_join
 
 
 def grams(text, n=5):
@@ -54,7 +54,7 @@ def test_bands_reach_the_recall():
 def test_chunks_do_not_change_the_set(monkeypatch):
     words = [f"w{i % 97}" for i in range(1000)]
     whole = ngram_join.ngram_set(words, 5)
-    monkeypatch.setattr(ngram_join, "CHUNK_WORDS", 13)
+    monkeypatch.setattr(hashing, "CHUNK_WORDS", 13)
     assert np.array_equal(ngram_join.ngram_set(words, 5), whole) and len(whole) == 97
 
 
