@@ -9,6 +9,7 @@ error the caller must fix.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are already checkpointed.
+
+    Spark removes them when the driver's garbage collector finds the finished
+    plans; a long job on busy disks should not wait for that to happen by chance.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/martlet/{name}-{uuid.uuid4().hex}"
