@@ -18,6 +18,7 @@ its hash only.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +29,16 @@ from pyspark.sql import functions as F
 from martlet.llm.hashing import BASE, mix, ngram_hashes, power_tables
 from martlet.llm.sharding import number_rows
 from martlet.plans.tables import read_table
-from martlet.session import ensure_checkpoint_dir
+from martlet.session import ensure_checkpoint_dir, release_shuffles
 
 # What a hash stands for: a line without its i-th word, compared place by place;
 # a line without any one word; a whole line.
 SAME_PLACE, SHORTENED, WHOLE = 0, 1, 2
+SPACE = " \t\x0b\x0c\r"
+
+
+def split_words(line: str) -> list[str]:
+    return re.findall(f"[^{SPACE}]+", line.lower())
 
 
 def neighbourhood(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +70,11 @@ def _half_keys(words: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _near_repeats(texts: DataFrame, lines: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
+def _near_repeats(texts: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of the distinct lines that have an earlier line within one word."""
-    halves = lines.where(F.size("halves") > 0).select("line", F.explode("halves").alias("half")).distinct()
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half").checkpoint()
+    halves = lines.select("line", F.explode("halves").alias("half"))
+    ends = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+    shared = ends.where("low < high").select("half").checkpoint()
     maybe = halves.join(shared, "half").select("line").distinct().checkpoint()
     numbered, _ = number_rows(maybe.join(firsts, "line").select("line", "first"), ["first"], "rank")
     wanted = numbered.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(F.struct("first.line_no", "rank", "line")).alias("at"))
@@ -75,12 +82,13 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, firsts: DataFrame, min_wor
     found = found.join(wanted.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_key"), "text_hash", "at"), ["doc_key", "text_hash"])
     found = found.select(F.split("text", "\n").alias("all"), F.explode("at").alias("at"))
     known = found.select("at.rank", "at.line", F.get("all", F.col("at.line_no")).alias("words")).dropDuplicates(["rank"]).checkpoint()
+    release_shuffles(texts.sparkSession)
 
     def spell_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                spelled = [neighbourhood(w.lower().split()) for w in part["words"]]
+                spelled = [neighbourhood(split_words(w)) for w in part["words"]]
                 sizes = [len(k) for k, _ in spelled]
                 yield pd.DataFrame({"key": np.concatenate([k for k, _ in spelled]), "kind": np.concatenate([k for _, k in spelled]),
                                     "rank": np.repeat(part["rank"].to_numpy(), sizes)})
@@ -93,10 +101,10 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, firsts: DataFrame, min_wor
 
     @F.pandas_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_one_word(x.lower().split(), y.lower().split()) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([within_one_word(split_words(x), split_words(y)) for x, y in zip(a, b)], dtype=bool)
 
     other = known.select(F.col("rank").alias("earlier"), F.col("words").alias("before"))
-    return met.join(known, "rank").join(other, "earlier").where(verified("words", "before")).select("line").distinct()
+    return met.join(known, "rank").join(other, "earlier").where(verified("words", "before")).select("line").distinct().checkpoint()
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
@@ -110,18 +118,23 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.length("text") > 0)
-    words = F.split(F.btrim(F.lower("value"), F.lit(" \t\x0b\x0c\r")), r"\s+")
+    # splitting at blanks is much faster than at a pattern, so rarer white space is turned into blanks first
+    rare = F.contains("value", F.lit("\t")) | F.contains("value", F.lit("\r")) | F.contains("value", F.lit("\x0b")) | F.contains("value", F.lit("\x0c"))
+    blanks = F.when(rare, F.translate("value", SPACE, " " * len(SPACE))).otherwise(F.col("value"))
+    words = F.array_remove(F.split(F.lower(blanks), " "), "")
     at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line_no")
     lines = (
         texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "value"))
-        .withColumn("words", words).where(F.array_join("words", "") != "")
+        .where(F.btrim("value", F.lit(SPACE)) != "").withColumn("words", words)
         .select(at.alias("at"), F.xxhash64("words").alias("line"),
                 F.when(F.size("words") >= min_words, _half_keys(F.col("words"))).otherwise(F.array().cast("array<bigint>")).alias("halves"))
         .checkpoint()
     )
     firsts = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
-    near = _near_repeats(texts, lines, firsts, min_words).withColumn("near", F.lit(True))
-    marked = firsts.join(near, "line", "left").where("near or n > 1").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")).checkpoint()
+    near = _near_repeats(texts, lines, firsts).select("line", F.lit(None).alias("first"), F.lit(True).alias("near"))
+    release_shuffles(docs.sparkSession)
+    equal = firsts.where("n > 1").select("line", "first", F.lit(False).alias("near"))
+    marked = equal.unionByName(near).groupBy("line").agg(F.max("first").alias("first"), F.max("near").alias("near")).checkpoint()
     gone = lines.select("line", "at").join(marked, "line").where(F.col("near") | (F.col("at") != F.col("first")))
     return gone.groupBy("at.doc_id", "at.text_hash").agg(F.array_sort(F.collect_set("at.line_no")).alias("removed"))
 

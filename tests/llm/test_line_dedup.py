@@ -18,7 +18,7 @@ def brute(docs, min_words=5):
     for doc_id, text in sorted(docs, key=lambda d: (d[0] is None, d[0] or 0)):
         out[doc_id] = []
         for i, line in enumerate((text or "").split("\n")):
-            words = line.lower().split()
+            words = line_dedup.split_words(line)
             if not words:
                 continue
             if any(words == o or (min(len(words), len(o)) >= min_words and levenshtein(words, o) <= 1) for o in seen):
@@ -48,7 +48,7 @@ def test_matches_brute_force(spark):
                 words[i : i + rng.choice([0, 1])] = rng.choices(vocabulary, k=rng.choice([0, 1]))
             lines.append(rng.choice([" ", "  "]).join(words).capitalize())
         docs.append((doc_id, "\n".join(lines)))
-    docs += [(None, docs[5][1]), (70, ""), (71, None), (72, "\n\n \n"), (73, "long " * 20_000)]
+    docs += [(None, docs[5][1]), (70, ""), (71, None), (72, "\n\n \n"), (73, "long " * 20_000), (74, " ".join("\xa0" * 6))]
     rng.shuffle(docs)
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as line", "2 as removed")
     got = line_dedup.remove_repeated_lines(df)
