@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.llm.hashing import BASE, mix, power_tables
 from martlet.plans.tables import read_table
@@ -32,7 +33,7 @@ LONGEST = 512
 class PieceCodec:
     """A model's pieces, and the ids of the words met so far."""
 
-    KEPT_WORDS = 500_000
+    KEPT_WORDS = 300_000
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -54,6 +55,7 @@ class PieceCodec:
         self.bytes = {i: bytes([int(m.id_to_piece(i)[3:5], 16)]) if m.is_byte(i) else b"" if m.is_control(i) else m.id_to_piece(i).encode() for i in ids}
         self.byte_ids = {self.bytes[i]: i for i in ids if m.is_byte(i)}
         self.words: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     @staticmethod
     def _sums(codes: np.ndarray) -> np.ndarray:
@@ -138,8 +140,10 @@ class PieceCodec:
         """The ids of each text; none for a null or empty text."""
         words = [WORD.findall(self.model.normalize(t)) if t else [] for t in texts]
         if len(self.words) > self.KEPT_WORDS:
-            self.words.clear()
-        self._learn({w for own in words for w in own} - self.words.keys())
+            self.before, self.words = self.words, {}  # words not used again until the next time are forgotten
+        new = {w for own in words for w in own} - self.words.keys()
+        self.words.update((w, self.before[w]) for w in new & self.before.keys())
+        self._learn(new - self.before.keys())
         return [np.frombuffer(b"".join(map(self.words.__getitem__, own)), dtype="<i4") for own in words]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -153,15 +157,28 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``piece_ids`` to every row; an empty array for a null or empty ``text``. The model must exist on all executors."""
+def encode_texts(docs: DataFrame, model_path: str, check: bool = False) -> DataFrame:
+    """Add ``piece_ids`` to every row; an empty array for a null or empty ``text``.
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([x for i in range(0, len(texts), 200) for x in codec(model_path).encode(texts.iloc[i : i + 200].tolist())], dtype=object)
+    With ``check``, ``same_text`` tells whether decoding the ids gives the text
+    back. The model must exist on all executors. Columns of these names are replaced.
+    """
+    docs = docs.drop("piece_ids", "same_text")
+    schema = docs.select("*").schema.add("piece_ids", T.ArrayType(T.IntegerType()))
+    if check:
+        schema = schema.add("same_text", "boolean")
 
-    return docs.withColumn("piece_ids", encoded("text"))
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):  # small frames keep the ids of few texts in memory
+                part = batch.iloc[at : at + 200]
+                ids = codec(model_path).encode(part["text"].tolist())
+                out = part.assign(piece_ids=ids)
+                if check:
+                    out["same_text"] = [codec(model_path).decode(x) == (t or "") for x, t in zip(ids, part["text"])]
+                yield out
+
+    return docs.mapInPandas(encoded, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -178,5 +195,4 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text back."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    both = decode_pieces(encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path), path)
-    return both.select("doc_id", "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))
+    return encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path, check=True).drop("text")
