@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Text shapes accepted by the lenient integer reader, after trimming spaces.
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-FRACTION_ONLY_TEXT = r"^[+-]?\.[0-9]*$"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+FRACTION_ONLY_TEXT = r"^[+-]?\.[0-9]*\z"
 LEADING_WHOLE_PART = r"^([+-]?[0-9]+)"
 
 # Registration date layouts read by ``lenient_date``: ISO and day/month/year.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DATE_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 # The yyyymmdd stamp at the end of a drop file name, before its extension.
 FILE_DATE_STAMP = r"([0-9]{8})(\.[A-Za-z0-9]+)?$"
