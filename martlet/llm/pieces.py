@@ -97,13 +97,16 @@ class PieceCodec:
         """BPE: merge the best-scored neighbours of each row, leftmost first, until none is a piece."""
         n, length = sums.shape[0], sums.shape[1] - 1
         cuts, live = np.ones((n, length + 1), dtype=bool), np.arange(n)
-        place = np.arange(length + 1)
+        place, inverse = np.arange(length + 1), power_tables(length + 1)[1]
         while len(live):
             own = np.where(cuts[live], place, length)
             after = np.minimum.accumulate(np.concatenate([own[:, 1:], np.full((len(live), 1), length)], axis=1)[:, ::-1], axis=1)[:, ::-1]
             second = np.take_along_axis(after, after, axis=1)
-            score, _ = self._find(sums[live], np.broadcast_to(place, after.shape), second)
-            score[~cuts[live] | (after >= length)] = -np.inf
+            r, start = np.nonzero(cuts[live] & (after < length))
+            key = mix((sums[live[r], second[r, start]] - sums[live[r], start]) * inverse[start])
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            score = np.full(after.shape, -np.inf)
+            score[r, start] = np.where(self.keys[at] == key, self.scores[at], -np.inf)
             pick = score.argmax(axis=1)
             row = np.arange(len(live))
             merge = score[row, pick] > -np.inf
