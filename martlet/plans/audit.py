@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions import lenient_bigint
-from martlet.plans.mart import FACT_BACKFILL_SQL, all_dates_fact_rows
+from martlet.plans.mart import FACT_BACKFILL_SQL, FACT_COLUMNS, MartInputs, all_dates_fact_rows, fact_rows_of_dates
 from martlet.plans.sql_snippets import lenient_int_sql
 from martlet.plans.tables import PROFILES, RECEIPTS, TRANSACTIONS, read_table
 
@@ -30,6 +30,35 @@ def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def fact_partition_audit(spark: SparkSession, inputs: MartInputs, path: str) -> DataFrame:
+    """Per load date: rows that a written fact table lacks or has too many, against a fresh build.
+
+    Rows are compared without their random keys and with their number of
+    copies. A date is ``ok`` when nothing is missing or extra and keys are distinct.
+    """
+    table = spark.read.parquet(path).select(*FACT_COLUMNS)
+    days = inputs.transactions.select(F.col("ins_dt").alias("ins_ts")).distinct()
+    fresh = fact_rows_of_dates(inputs, [r[0] for r in days.collect()])
+    content = FACT_COLUMNS[1:]
+    sides = table.select(*content, F.lit(1).alias("_n"), F.lit(0).alias("_f")).unionByName(
+        fresh.select(*content, F.lit(0).alias("_n"), F.lit(1).alias("_f"))
+    )
+    rows = sides.groupBy(*content).agg(F.sum("_n").alias("_n"), F.sum("_f").alias("_f"))
+    zero = F.lit(0)
+    compared = rows.groupBy("ins_ts").agg(
+        F.sum("_n").alias("table_rows"),
+        F.sum("_f").alias("fresh_rows"),
+        F.sum(F.greatest(F.col("_f") - F.col("_n"), zero)).alias("missing_rows"),
+        F.sum(F.greatest(F.col("_n") - F.col("_f"), zero)).alias("extra_rows"),
+    )
+    keys = table.groupBy("ins_ts").agg(F.countDistinct("rtl_txn_key").alias("table_keys"))
+    dates = days.unionByName(table.select("ins_ts")).distinct()
+    found = dates.join(compared, "ins_ts", "left").join(keys, "ins_ts", "left")
+    counts = ("table_rows", "fresh_rows", "table_keys", "missing_rows", "extra_rows")
+    out = found.select("ins_ts", *[F.coalesce(c, zero).cast("bigint").alias(c) for c in counts])
+    return out.withColumn("ok", F.expr("missing_rows = 0 AND extra_rows = 0 AND table_keys = table_rows"))
+
+
 def fact_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load date: transactions, fact rows and the rows the matching rules leave unmatched or drop."""
     txns = read_table(spark, data_dir, TRANSACTIONS)

@@ -15,7 +15,8 @@ one column only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,8 @@ from martlet.plans.tables import (
     Warehouse,
     read_table,
 )
-from martlet.sources.writers import publish_table, write_partitioned_table
+from martlet.session import path_exists, scratch_path
+from martlet.sources.writers import WarehouseTable, publish_table, replace_partitions
 
 REGIS_DIM = "regis_dim"
 CHILD_DIM = "child_dim"
@@ -239,6 +241,15 @@ def fact_rows(
 # ------------------------------------------------------------ jobs
 
 
+def run_sql_transform(spark: SparkSession, inputs: Mapping[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
+    """Run a configured SQL text over named inputs, which it names in braces: ``SELECT * FROM {profiles}``.
+
+    ``args`` become named parameters (``:load_date``), so a date is never pasted
+    into the text. The session's own views are neither used nor changed.
+    """
+    return spark.sql(sql, args=args or {}, **inputs)
+
+
 @dataclass(frozen=True)
 class MartInputs:
     """The staged feeds the mart is built from."""
@@ -256,6 +267,14 @@ class MartInputs:
         )
 
 
+def holds_load_date(spark: SparkSession, table: WarehouseTable, load_date: str) -> bool:
+    """Whether a dimension table exists and all its rows are of ``load_date``."""
+    if not table.exists(spark):
+        return False
+    other = ~F.col("ins_dt").eqNullSafe(F.lit(load_date).cast("date"))
+    return table.read(spark).where(other).isEmpty()
+
+
 def build_target(
     spark: SparkSession,
     target: str,
@@ -263,13 +282,22 @@ def build_target(
     warehouse: Warehouse,
     load_date: str,
     allow_empty: bool = False,
+    sql: Mapping[str, str] | None = None,
 ) -> int:
-    """Build one target for a load date, replace its warehouse table, return its row count."""
-    if target == REGIS_DIM:
+    """Build one target for a load date, replace its warehouse table, return its row count.
+
+    ``sql`` defines further targets, or other rules for the known ones: a text over
+    ``{transactions}``, ``{receipts}`` and ``{profiles}`` with the parameter ``:load_date``.
+    """
+    if sql and target in sql:
+        rows = run_sql_transform(spark, vars(inputs), sql[target], {"load_date": load_date})
+    elif target == REGIS_DIM:
         rows = regis_dim_rows(inputs.profiles, load_date)
     elif target == CHILD_DIM:
         rows = child_dim_rows(inputs.profiles, load_date)
     elif target == RTL_TXN_FCT:
+        if not holds_load_date(spark, warehouse.table(REGIS_DIM), load_date):
+            raise ValueError(f"{REGIS_DIM} is not that of {load_date}; build it before {RTL_TXN_FCT}")
         dim = warehouse.table(REGIS_DIM).read(spark)
         rows = fact_rows(inputs.transactions, inputs.receipts, dim, load_date)
     else:
@@ -284,10 +312,11 @@ def run_mart_load(
     load_date: str,
     targets: Sequence[str] = TARGETS,
     allow_empty: bool = False,
+    sql: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Build the targets in list order; report each warehouse table's row count afterwards."""
     for target in targets:
-        build_target(spark, target, inputs, warehouse, load_date, allow_empty)
+        build_target(spark, target, inputs, warehouse, load_date, allow_empty, sql)
     counts = [(t, warehouse.table(t).read(spark).count()) for t in targets]
     return spark.createDataFrame(counts, "target STRING, rows BIGINT")
 
@@ -307,10 +336,10 @@ def child_dim(spark: SparkSession, data_dir: str, load_date: str = DEFAULT_LOAD_
 
 
 def retail_txn_fact(spark: SparkSession, data_dir: str, load_date: str = DEFAULT_LOAD_DATE, warehouse: Warehouse | None = None) -> DataFrame:
-    """The fact for a load date; a new warehouse first receives that day's registration dimension."""
+    """The fact for a load date; a warehouse without that day's registration dimension first receives it."""
     wh = warehouse or Warehouse.scratch(spark)
     inputs = MartInputs.from_tables(spark, data_dir)
-    if warehouse is None or not wh.has(spark, REGIS_DIM):
+    if not holds_load_date(spark, wh.table(REGIS_DIM), load_date):
         build_target(spark, REGIS_DIM, inputs, wh, load_date)
     build_target(spark, RTL_TXN_FCT, inputs, wh, load_date)
     return wh.table(RTL_TXN_FCT).read(spark)
@@ -329,17 +358,53 @@ def all_dates_fact_rows(spark: SparkSession, data_dir: str, with_key: bool = Fal
     return fact_rows(inputs.transactions, inputs.receipts, dim, None, with_key=with_key)
 
 
-def write_fact_backfill(fact: DataFrame, path: str) -> None:
-    """Write fact rows partitioned by ``ins_ts``; only the dates present are replaced."""
-    write_partitioned_table(fact, path, "ins_ts")
-
+def fact_rows_of_dates(inputs: MartInputs, dates: Sequence[dt.date], with_key: bool = True) -> DataFrame:
+    """Fact rows of the given load dates; of other dates only the receipts' key column is read."""
+    chosen = F.col("ins_dt").isin(list(dates))
+    dim = typed_registrations(inputs.profiles.where(chosen)).select("lty_id", "ins_dt", "cnsm_id")
+    pairs = matched_transactions(inputs.transactions.where(chosen), inputs.receipts.where(chosen), inputs.receipts)
+    return fact_columns(attach_consumers(pairs, dim, match_date=True), with_key=with_key)
 
-def fact_backfill(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The fact of every load date as one table partitioned by load date, read back."""
-    from martlet.session import scratch_path
 
+def backfill_fact(
+    spark: SparkSession,
+    inputs: MartInputs,
+    path: str,
+    load_dates: Sequence[dt.date] | None = None,
+    run: str | None = None,
+    dates_per_step: int = 92,
+) -> None:
+    """Build the fact of many load dates into a table partitioned by ``ins_ts``.
+
+    Each step replaces the partitions of its dates and no others; a date that no
+    longer has rows ends up empty. With a ``run`` name, finished dates are noted
+    beside the table, and a run of the same name that was stopped goes on with
+    the dates that are left. ``load_dates`` defaults to all dates of the transactions.
+    """
+    days = load_dates or [r[0] for r in inputs.transactions.select("ins_dt").distinct().collect()]
+    log = f"{path.rstrip('/')}_finished"
+    if run and path_exists(spark, log):
+        done = spark.read.parquet(log).where(F.col("run") == run)
+        days = set(days) - {r[0] for r in done.select("ins_ts").distinct().collect()}
+    days = sorted(days)
+    for start in range(0, len(days), dates_per_step):
+        step = days[start : start + dates_per_step]
+        replace_partitions(fact_rows_of_dates(inputs, step), path, "ins_ts", step)
+        if run:
+            noted = spark.createDataFrame([(run, day) for day in step], "run STRING, ins_ts DATE")
+            noted.coalesce(1).write.mode("append").parquet(log)
+
+
+def fact_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    load_dates: Sequence[dt.date] | None = None,
+    run: str | None = None,
+) -> DataFrame:
+    """The fact of every load date, or of those given, as one table partitioned by load date, read back."""
     target = path or scratch_path(spark, "fact_backfill")
-    write_fact_backfill(all_dates_fact_rows(spark, data_dir, with_key=True), target)
+    backfill_fact(spark, MartInputs.from_tables(spark, data_dir), target, load_dates, run)
     return spark.read.parquet(target).select(*FACT_COLUMNS)
 
 
@@ -396,14 +461,3 @@ SELECT 'regis_dim' AS target, (SELECT count(*) FROM ({REGIS_DIM_SQL})) AS rows
 UNION ALL SELECT 'child_dim', (SELECT count(*) FROM ({CHILD_DIM_SQL}))
 UNION ALL SELECT 'rtl_txn_fct', (SELECT count(*) FROM ({RETAIL_TXN_FACT_SQL}))
 """
-
-
-def run_sql_transform(spark: SparkSession, inputs: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
-    """Run a configured SQL text over named inputs, each registered as a temporary view.
-
-    Lets a target be defined by SQL instead of code; ``args`` become named
-    parameters (``:load_date``), so a date is never pasted into the text.
-    """
-    for name, df in inputs.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})

@@ -16,6 +16,7 @@ from martlet.plans.mart import all_dates_fact_rows, typed_registrations
 from martlet.plans.sql_snippets import lenient_date_sql, lenient_int_sql
 from martlet.plans.tables import ADDRESS_DOCS, DEFAULT_LOAD_DATE, PROFILES, read_table
 from martlet.sources.readers import PROFILE_COLUMNS
+from martlet.sources.writers import WarehouseTable, merge_feed
 
 ATTRIBUTE_COLUMNS = PROFILE_COLUMNS[1:]
 
@@ -115,10 +116,12 @@ def registration_history(profiles: DataFrame) -> DataFrame:
 
     A version starts on the consumer's first load date and whenever the set of
     distinct attribute tuples differs from the one of its previous load date.
-    The whole history is derived from the extracts, so merging a date again
-    cannot change it.
     """
-    typed = typed_registrations(profiles)
+    return versions_of(typed_registrations(profiles))
+
+
+def versions_of(typed: DataFrame) -> DataFrame:
+    """The versions told by registration tuples with their load dates."""
     sets = typed.groupBy("cnsm_id", "ins_dt").agg(
         F.array_sort(F.collect_set(F.struct(*HISTORY_TUPLE))).alias("s")
     )
@@ -132,16 +135,38 @@ def registration_history(profiles: DataFrame) -> DataFrame:
     exploded = versions.select("cnsm_id", "valid_from", "valid_to", F.explode("s").alias("t"))
     return exploded.select(
         "cnsm_id",
-        *[F.col(f"t.{c}").alias(c) for c in ("cty_code", "regis_id", "lty_id", "regis_date", "regis_channel", "regis_gender", "regis_city")],
+        *[F.col(f"t.{c}").alias(c) for c in HISTORY_TUPLE],
         "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
 
 
-def regis_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registration history with validity dates, from every extract."""
-    return registration_history(_profiles(spark, data_dir))
+def merge_registrations(history: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Merge newly arrived extracts into the registration history.
+
+    Dates are merged in order; merging a date again changes nothing. A consumer's
+    newest version is compared with what arrives: extracts older than that version
+    are already in the history, and equal ones start no new version.
+    """
+    current = history.where("is_current").withColumnRenamed("valid_from", "ins_dt").drop("valid_to", "is_current")
+    started = current.groupBy(F.col("cnsm_id").alias("_cnsm")).agg(F.max("ins_dt").alias("_start"))
+    typed = typed_registrations(extracts)
+    same = F.col("cnsm_id").eqNullSafe(F.col("_cnsm"))
+    later = typed.join(started, same, "left").where(F.col("_start").isNull() | (F.col("ins_dt") > F.col("_start")))
+    newest = versions_of(current.unionByName(later.select(current.columns)))
+    return history.where("NOT is_current").unionByName(newest.select(history.columns))
+
+
+def regis_dim_history(
+    spark: SparkSession, data_dir: str, table: WarehouseTable | None = None, load_date: str | None = None
+) -> DataFrame:
+    """Registration history with validity dates.
+
+    With a ``table``, the extract of ``load_date`` (of every date when None) is merged
+    into the history it holds. Without one, the history is built from every extract.
+    """
+    return merge_feed(_profiles(spark, data_dir), table, load_date, registration_history, merge_registrations)
 
 
 def current_children(profiles: DataFrame) -> DataFrame:
@@ -182,9 +207,15 @@ def merge_children(current: DataFrame, day_rows: DataFrame) -> DataFrame:
     )
 
 
-def child_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current child table after merging every extract."""
-    return current_children(_profiles(spark, data_dir))
+def child_dim_upsert(
+    spark: SparkSession, data_dir: str, table: WarehouseTable | None = None, load_date: str | None = None
+) -> DataFrame:
+    """The current child table.
+
+    With a ``table``, the extract of ``load_date`` (of every date when None) is merged
+    into what the table holds. Without one, the result is that of merging every extract.
+    """
+    return merge_feed(_profiles(spark, data_dir), table, load_date, current_children, merge_children)
 
 
 def consumer_contact(spark: SparkSession, data_dir: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from martlet.functions import clean_items, item_count, lenient_bigint, lower_code, split_items, upper_code
 from martlet.plans.sql_snippets import item_count_sql, lenient_int_sql
 from martlet.plans.tables import RECEIPTS, TRANSACTIONS, read_table
-from martlet.sources.readers import RECEIPT_COLUMNS
-from martlet.sources.writers import write_staged
+from martlet.session import ensure_checkpoint_dir, scratch_path
+from martlet.sources.readers import RECEIPT_COLUMNS, text_schema
+from martlet.sources.writers import replace_partitions
 
 RECEIPT_ALL_COLUMNS = (*RECEIPT_COLUMNS, "ins_dt")
 
@@ -68,11 +70,11 @@ def weighted_lists(receipts: DataFrame) -> DataFrame:
 
 def product_counts(receipts: DataFrame) -> DataFrame:
     """Per product: occurrences over all receipts, and receipts holding it."""
-    lists = weighted_lists(receipts)
-    items = lists.select("products", "w", F.explode(clean_items("products")).alias("product"))
-    per_list = items.groupBy("products", "product", "w").agg(F.count(F.lit(1)).alias("c"))
-    return per_list.groupBy("product").agg(
-        F.sum(F.col("c") * F.col("w")).alias("occurrences"), F.sum("w").alias("receipts")
+    lists = weighted_lists(receipts).select("w", F.array_sort(clean_items("products")).alias("items"))
+    repeats = F.transform("items", lambda item, i: F.struct(item.alias("product"), (item == F.get("items", i - 1)).alias("again")))
+    items = lists.select("w", F.inline(repeats))
+    return items.groupBy("product").agg(
+        F.sum("w").alias("occurrences"), F.sum(F.when(F.col("again"), 0).otherwise(F.col("w"))).alias("receipts")
     )
 
 
@@ -197,16 +199,16 @@ def run_receipt_quarantine(receipts: DataFrame, staging_root: str, quarantine_pa
     """Stage valid receipts, write rejected ones with reasons to quarantine, report both counts.
 
     The reasons are computed once and checkpointed, so both writes and the
-    report read the same rows.
+    report read the same rows. Both folders are partitioned by load date, and a
+    run replaces only the dates that it is given.
     """
-    from martlet.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(receipts.sparkSession)
     checked = receipt_reasons(receipts).checkpoint()
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     rejected = checked.where(F.size("reasons") > 0)
-    write_staged(valid, staging_root, "receipts")
-    rejected.write.mode("overwrite").partitionBy("ins_dt").parquet(quarantine_path)
+    dates = [r[0] for r in checked.select("ins_dt").distinct().collect()]
+    replace_partitions(valid, f"{staging_root}/receipts", "ins_dt", dates)
+    replace_partitions(rejected, quarantine_path, "ins_dt", dates)
     counts = checked.groupBy((F.size("reasons") == 0).alias("ok")).count().collect()
     by = {bool(r["ok"]): int(r["count"]) for r in counts}
     return {"valid": by.get(True, 0), "quarantined": by.get(False, 0)}
@@ -214,12 +216,11 @@ def run_receipt_quarantine(receipts: DataFrame, staging_root: str, quarantine_pa
 
 def receipt_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate receipts; return staged valid rows and quarantined rows, each with its reasons."""
-    from martlet.session import scratch_path
-
     base = root or scratch_path(spark, "receipt_quarantine")
     run_receipt_quarantine(_receipts(spark, data_dir), f"{base}/staging", f"{base}/quarantine")
-    staged = spark.read.parquet(f"{base}/staging/receipts").withColumn("reasons", F.array().cast("array<string>"))
-    rejected = spark.read.parquet(f"{base}/quarantine")
+    schema = text_schema(RECEIPT_COLUMNS).add("ins_dt", "date")
+    staged = spark.read.schema(schema).parquet(f"{base}/staging/receipts").withColumn("reasons", F.array().cast("array<string>"))
+    rejected = spark.read.schema(schema.add("reasons", ArrayType(StringType()))).parquet(f"{base}/quarantine")
     return staged.select(*RECEIPT_ALL_COLUMNS, "reasons").unionByName(rejected.select(*RECEIPT_ALL_COLUMNS, "reasons"))
 
 

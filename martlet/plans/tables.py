@@ -7,11 +7,12 @@ A data folder holds one Parquet table per feed, each carrying its load date in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.session import path_exists, scratch_path
+from martlet.session import scratch_path
 from martlet.sources.writers import WarehouseTable
 
 TRANSACTIONS = "txn_sync"
@@ -30,16 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A set of warehouse tables under one folder (a Parquet stand-in for a database)."""
+    """The warehouse's tables: Parquet folders under ``root``, except those given in ``tables``.
+
+    ``tables`` maps a target's name to its own ``WarehouseTable``, for example one in a database.
+    """
 
     root: str
+    tables: Mapping[str, WarehouseTable] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         return cls(scratch_path(spark, "warehouse"))
 
     def table(self, name: str) -> WarehouseTable:
-        return WarehouseTable(name=name, path=f"{self.root.rstrip('/')}/{name}")
-
-    def has(self, spark: SparkSession, name: str) -> bool:
-        return path_exists(spark, f"{self.root.rstrip('/')}/{name}/_SUCCESS")
+        return self.tables.get(name) or WarehouseTable(name=name, path=f"{self.root.rstrip('/')}/{name}")

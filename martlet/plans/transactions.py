@@ -13,6 +13,7 @@ from martlet.functions import upper_code
 from martlet.operators.latest import latest_per_key
 from martlet.plans.sql_snippets import txn_current_sql
 from martlet.plans.tables import TRANSACTIONS, read_table
+from martlet.sources.writers import WarehouseTable, merge_feed
 
 TXN_COLUMNS = (
     "app_transaction_id",
@@ -35,9 +36,21 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_transactions(read_table(spark, data_dir, TRANSACTIONS))
 
 
-def txn_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current transactions table: every extract merged by id, later load dates winning."""
-    return _current(spark, data_dir)
+def merge_transactions(current: DataFrame, extract: DataFrame) -> DataFrame:
+    """Upsert one or more days' extracts by id; the order of merges and repeated merges do not matter."""
+    return current_transactions(current.unionByName(extract))
+
+
+def txn_current(
+    spark: SparkSession, data_dir: str, table: WarehouseTable | None = None, load_date: str | None = None
+) -> DataFrame:
+    """Current transactions table: extracts merged by id, later load dates winning.
+
+    With a ``table``, the extract of ``load_date`` (of every date when None) is merged
+    into what the table holds. Without one, the result is that of merging every extract.
+    """
+    extract = read_table(spark, data_dir, TRANSACTIONS)
+    return merge_feed(extract, table, load_date, current_transactions, merge_transactions)
 
 
 def daily_points_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +130,12 @@ def stratified_txn_sample(spark: SparkSession, data_dir: str, fraction: float =
     """Keep each transaction row independently with probability ``fraction`` (seeded).
 
     The same fraction applies to every load date, so every date is sampled in
-    proportion to its size.
+    proportion to its size. A row is drawn by a hash of the seed and its place in
+    the table's files, so the sample does not depend on how Spark splits them.
     """
-    return read_table(spark, data_dir, TRANSACTIONS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"), "ins_dt")
+    chosen = F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53)))
+    return read_table(spark, data_dir, TRANSACTIONS).where(chosen)
 
 
 def points_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ generated exactly once and a refused empty result leaves the table untouched.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martlet.session import remove_own_path, scratch_path
+from martlet.session import list_dir_names, path_exists, remove_own_path, scratch_path
 from martlet.sources.readers import EmptyInputError
 
 
@@ -29,14 +31,28 @@ def write_staged(df: DataFrame, staging_root: str, feed: str, partition_column:
     )
 
 
-def write_partitioned_table(df: DataFrame, path: str, partition_column: str) -> None:
-    """Write a table partitioned by ``partition_column``, replacing only the partitions written."""
+def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> None:
+    """Make the partitions ``values`` of a Parquet table hold exactly the rows of ``df``.
+
+    All other partitions stay. A value that has no rows in ``df`` loses the rows
+    it had before. ``values`` is a short list, such as the load dates of a run.
+    Rows are grouped by partition before the write, so that a date gets a few
+    large files, and a large date is still written by several tasks.
+    """
+    spark, present = df.sparkSession, set(list_dir_names(df.sparkSession, path))
+    folders = [f"{path}/{column}={value}" for value in values if f"{column}={value}" in present]
+    before = {folder: list_dir_names(spark, folder) for folder in folders}
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
+        .partitionBy(column)
         .parquet(path)
     )
+    others = StructType([f for f in df.schema if f.name != column])
+    for folder, files in before.items():
+        if list_dir_names(spark, folder) == files:  # a replaced partition has new file names
+            spark.createDataFrame([], others).write.mode("overwrite").parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -60,6 +76,17 @@ class WarehouseTable:
             raise ValueError(f"warehouse table {self.name} has neither a url nor a path")
         return spark.read.parquet(self.path)
 
+    def query(self, spark: SparkSession, sql: str) -> DataFrame:
+        """The result of ``sql``, which names the table as ``{table}``; a database runs it itself."""
+        if self.url:
+            text = sql.replace("{table}", self.name)
+            return spark.read.format("jdbc").option("url", self.url).options(**dict(self.options)).option("query", text).load()
+        return spark.sql(sql, table=self.read(spark))
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether a Parquet table was fully written; a database table is taken to exist."""
+        return bool(self.url) or path_exists(spark, f"{self.path}/_SUCCESS")
+
     def overwrite(self, df: DataFrame) -> None:
         if self.url:
             df.write.format("jdbc").option("url", self.url).options(**dict(self.options)).option("dbtable", self.name).mode("overwrite").save()
@@ -87,3 +114,24 @@ def publish_table(df: DataFrame, table: WarehouseTable, allow_empty: bool = Fals
         return rows
     finally:
         remove_own_path(spark, incoming)
+
+
+def merge_feed(
+    feed: DataFrame,
+    table: WarehouseTable | None,
+    load_date: str | None,
+    build: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge a feed's rows of one load date (all when None) into a kept table and return the table.
+
+    ``build`` makes the table from a feed alone, ``merge`` adds a feed to the
+    table. Without a table nothing is kept.
+    """
+    rows = feed if load_date is None else feed.where(F.col("ins_dt") == F.lit(load_date).cast("date"))
+    if table is None:
+        return build(rows)
+    spark = feed.sparkSession
+    merged = merge(table.read(spark), rows) if table.exists(spark) else build(rows)
+    publish_table(merged, table, allow_empty=True)
+    return table.read(spark)

@@ -7,7 +7,6 @@ import datetime as dt
 import io
 import math
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,15 +220,11 @@ def test_load_date_filter_prunes_staged_partitions(spark, tmp_root):
     assert "PartitionFilters: [isnotnull(ins_dt" in plan and "2024-01-02" in plan
 
 
-def test_duckdb_is_available():
-    assert duckdb.connect().execute("SELECT 1").fetchone()[0] == 1
-
-
 def test_sql_transform_over_named_inputs(spark, small_dir):
     inputs = mart.MartInputs.from_tables(spark, small_dir)
     sql = (
         "SELECT DISTINCT regis_cnsm_id, regis_cty_code, child_id, child_nb, child_gender, ins_dt "
-        "FROM cp WHERE ins_dt = CAST(:load_date AS DATE)"
+        "FROM {cp} WHERE ins_dt = CAST(:load_date AS DATE)"
     )
     got = mart.run_sql_transform(spark, {"cp": inputs.profiles}, sql, {"load_date": "2024-03-01"})
     expect = mart.child_dim_rows(inputs.profiles, "2024-03-01").drop("child_key")
