@@ -94,25 +94,32 @@ class PieceCodec:
         return cuts[:, :length]
 
     def _merged(self, sums: np.ndarray) -> np.ndarray:
-        """BPE: merge the best-scored neighbours of each row, leftmost first, until none is a piece."""
+        """BPE: merge the best-scored neighbours of each row, leftmost first, until none is a piece.
+
+        A merge changes only the pairs on both sides of it, so only these are looked up again.
+        """
         n, length = sums.shape[0], sums.shape[1] - 1
-        cuts, live = np.ones((n, length + 1), dtype=bool), np.arange(n)
-        place, inverse = np.arange(length + 1), power_tables(length + 1)[1]
+        cuts, place = np.ones((n, length), dtype=bool), np.arange(length + 1)
+        after, before = np.tile(place + 1, (n, 1)), np.tile(place - 1, (n, 1))
+        score = np.full((n, length), -np.inf)  # of each piece joined with the next one
+        if length > 1:
+            pairs = np.broadcast_to(place[: length - 1], (n, length - 1))
+            score[:, : length - 1] = self._find(sums, pairs, pairs + 2)[0]
+        live = np.arange(n)
         while len(live):
-            own = np.where(cuts[live], place, length)
-            after = np.minimum.accumulate(np.concatenate([own[:, 1:], np.full((len(live), 1), length)], axis=1)[:, ::-1], axis=1)[:, ::-1]
-            second = np.take_along_axis(after, after, axis=1)
-            r, start = np.nonzero(cuts[live] & (after < length))
-            key = mix((sums[live[r], second[r, start]] - sums[live[r], start]) * inverse[start])
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            score = np.full(after.shape, -np.inf)
-            score[r, start] = np.where(self.keys[at] == key, self.scores[at], -np.inf)
-            pick = score.argmax(axis=1)
-            row = np.arange(len(live))
-            merge = score[row, pick] > -np.inf
-            cuts[live[merge], after[row, pick][merge]] = False
-            live = live[merge]
-        return cuts[:, :length]
+            left = score[live].argmax(axis=1)
+            more = score[live, left] > -np.inf
+            live, left = live[more], left[more]
+            middle = after[live, left]
+            end = after[live, middle]
+            cuts[live, middle], score[live, middle] = False, -np.inf
+            after[live, left], before[live, end] = end, left
+            for start, stop in ((left, after[live, end]), (before[live, left], end)):
+                inside = (start >= 0) & (stop <= length)
+                row, start, stop = live[inside], start[inside], stop[inside]
+                score[row, start] = self._find(sums[row], start, stop)[0]
+            score[live[end == length], left[end == length]] = -np.inf
+        return cuts
 
     def _learn(self, words: set[str]) -> None:
         groups = defaultdict(list)
@@ -134,10 +141,13 @@ class PieceCodec:
                 key = mix((sums[row, end] - sums[row, start]) * inverse[start])
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 ids = np.where(self.keys[at] == key, self.ids[at], -1)
-                for w, own, first in zip(part, np.split(ids, np.searchsorted(row, np.arange(1, len(part)))), np.split(start, np.searchsorted(row, np.arange(1, len(part))))):
-                    if (own < 0).any():
-                        own = [y for i, at_ in zip(own, first) for y in ([i] if i >= 0 else [self.byte_ids[bytes([b])] for b in w[at_].encode("utf-8", "replace")])]
-                    self.words[w] = np.asarray(own, dtype="<i4").tobytes()
+                bounds = np.searchsorted(row, np.arange(len(part) + 1)).tolist()
+                packed = ids.astype("<i4").tobytes()
+                self.words.update((w, packed[4 * a : 4 * b]) for w, a, b in zip(part, bounds, bounds[1:]))
+                for i in np.unique(row[ids < 0]).tolist():  # characters outside the vocabulary
+                    own, w = range(bounds[i], bounds[i + 1]), part[i]
+                    known = [[ids[j]] if ids[j] >= 0 else [self.byte_ids[bytes([x])] for x in w[start[j]].encode("utf-8", "replace")] for j in own]
+                    self.words[w] = np.array([y for x in known for y in x], dtype="<i4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null or empty text."""
