@@ -1,18 +1,23 @@
-"""Quality rules for documents: simple counts, and lines that a host repeats everywhere.
+"""Quality rules for documents: simple counts, and lines that many documents of a host share.
 
 Base rules count words, symbols, repeated lines and repeated three-word
 windows of each text. The line rule then looks across documents: each
 normalised line is hashed, and the distinct documents of a host that hold it
-are counted. Lines found in too large a share of a host's documents are
-boilerplate (menus, banners, footers). A document that has hardly any text
+are counted. Lines in too many of them are boilerplate (menus, banners,
+footers). A document that has hardly any text
 left without them is rejected.
 
 Copies must not look like boilerplate, or a popular text would vanish with all
-its copies. Equal texts therefore count as one document, and a line has to be
-in a large share of the host's documents, as menus and footers are.
-
-Everything runs as Spark SQL expressions. Texts are read once and never
-shuffled: only counts and line hashes are.
+its copies. Equal texts therefore count as one document, and so does a group
+of near copies. To find these, each text is sampled by its three-word windows
+with the lowest hashes. If most of the sample also occurs in g texts of the
+host, the text is one of about g near copies and counts as 1/g. A host whose
+pages are nothing but one banner thus counts as one document; texts that have
+words of their own beside the banner count in full.
+
+Everything runs as Spark SQL expressions. Texts are read twice, once for the
+line hashes and once for the result. They are shuffled only if the list of texts
+with boilerplate is too long to be broadcast.
 """
 
 from __future__ import annotations
@@ -83,92 +88,125 @@ def _normal_line(line: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(line)), r"\d+", "0")
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(_normal_line(line))
+
+
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+
+
 def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the base counts, the text's hash ``_fp`` and length ``_chars`` and the array ``_lines`` (hash and length of each line)."""
+    """Add the base counts of each text."""
     value = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(value, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def counts(words: Column) -> Column:
-        return _let(
-            _windows(words),
-            lambda win: F.struct(
-                F.size(words).cast("long").alias("n_words"),
-                F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                _words_in_repeats(win).alias("n_repeat_words"),
-            ),
-        )
-
-    def by_line(kept: Column) -> Column:
         return F.struct(
-            (F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
-            F.transform(
-                kept, lambda x: F.struct(F.xxhash64(_normal_line(x)).alias("line"), F.length(x).alias("chars"))
-            ).alias("lines"),
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _let(_windows(words), _words_in_repeats).alias("n_repeat_words"),
         )
 
+    def repeated(lines: Column) -> Column:
+        return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+
     return (
-        docs.withColumns({"_c": _let(split_words(value), counts), "_l": _let(lines, by_line)})
-        .withColumns({"n_symbols": F.length(F.regexp_replace(value, SYMBOLS, "")).cast("long"), "_fp": F.xxhash64(value), "_chars": F.length(value)})
-        .withColumns({"n_words": F.col("_c.n_words"), "word_chars": F.col("_c.word_chars"), "n_dup_lines": F.col("_l.n_dup_lines"),
-                      "n_repeat_words": F.col("_c.n_repeat_words"), "_lines": F.col("_l.lines")})
-        .drop("_c", "_l")
+        docs.withColumn("_c", _let(split_words(value), counts))
+        .withColumns({"n_words": F.col("_c.n_words"), "word_chars": F.col("_c.word_chars"), "n_repeat_words": F.col("_c.n_repeat_words"),
+                      "n_symbols": F.length(F.regexp_replace(value, SYMBOLS, "")).cast("long"), "n_dup_lines": _let(_lines(value), repeated)})
+        .drop("_c")
     )
 
 
-def judge_documents(
+def _boilerplate(texts: DataFrame, min_line_docs: int, copy_share: float, sample: int) -> DataFrame:
+    """The boilerplate lines of each text: ``_host``, ``_fp`` and the array ``_gone`` of line hashes."""
+    windows = F.sort_array(F.array_distinct(_let(split_words(F.col("text")), _windows)))
+    slim = (
+        texts.where(F.col("text").isNotNull())
+        .select("_host", "_fp", F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("_lines"), F.slice(windows, 1, sample).alias("_sample"))
+        .dropDuplicates(["_host", "_fp"]).checkpoint()
+    )
+    held = slim.select("_host", "_fp", F.explode("_lines").alias("_hash"))
+    often = held.groupBy("_host", "_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_line_docs).select("_host", "_hash")
+    # only texts with a line that may be boilerplate are looked through for near copies
+    held = held.join(often, ["_host", "_hash"]).checkpoint()
+    holders = held.select("_host", "_fp").distinct()
+    sampled = slim.select("_host", "_fp", "_sample").join(holders, ["_host", "_fp"], "left_semi").select("_host", "_fp", F.size("_sample").alias("_size"), F.explode("_sample").alias("_window"))
+    shared = sampled.groupBy("_host", "_window").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    # the number of texts that hold each window of the sample, largest first
+    spread = sampled.join(shared, ["_host", "_window"]).groupBy("_host", "_fp", "_size").agg(F.sort_array(F.collect_list("_n"), asc=False).alias("_n"))
+    copies = spread.select("_host", "_fp", F.get("_n", F.ceil(copy_share * F.col("_size")).cast("int") - 1).alias("_copies"))
+
+    weight = F.lit(1.0) / F.coalesce("_copies", F.lit(1))
+    common = (
+        held.join(copies, ["_host", "_fp"], "left").groupBy("_host", "_hash").agg(F.sum(weight).alias("_docs"))
+        .where(F.round("_docs", 6) >= min_line_docs).select("_host", "_hash").checkpoint()
+    )
+    return held.join(common, ["_host", "_hash"]).groupBy("_host", "_fp").agg(F.collect_list("_hash").alias("_gone")).checkpoint()
+
+
+def _judged(
     docs: DataFrame,
-    keys: list[str],
     host: str = "source",
     min_words: int = 50,
     max_repeat_pct: int = 50,
-    line_share: float = 0.25,
     min_line_docs: int = 20,
     min_left: float = 0.2,
+    copy_share: float = 0.75,
+    sample: int = 64,
+    max_broadcast: int = 500_000,
 ) -> DataFrame:
-    """Judge every document; one row per input row with ``keys``, the counts and the verdict.
+    """``docs`` with the counts and the verdict in the struct ``_verdict``."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = docs.withColumns({"_host": F.xxhash64(host), "_fp": F.xxhash64("text")})
+    gone = _boilerplate(marked.select("_host", "_fp", "text"), min_line_docs, copy_share, sample)
+    gone = F.broadcast(gone) if gone.count() <= max_broadcast else gone
+
+    def split_off(lines: Column) -> Column:
+        taken = F.filter(lines, lambda x: x["gone"])
+        return F.struct(
+            F.array_join(F.transform(F.filter(lines, lambda x: ~x["gone"]), lambda x: x["line"]), "\n").alias("text"),
+            F.aggregate(taken, F.lit(0).cast("long"), lambda n, x: n + F.length(x["line"])).alias("chars"),
+        )
+
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("line"), F.array_contains("_gone", _line_hash(x)).alias("gone")))
+    whole = F.struct(F.col("text"), F.lit(0).cast("long").alias("chars"))
+    chars = F.coalesce(F.length("text"), F.lit(0))
+    failed = (F.col("_counts.n_words") < min_words) | (100 * F.col("_counts.n_repeat_words") > max_repeat_pct * F.col("_counts.n_words"))
+    counted = document_counts(marked.select(F.struct(*docs.columns).alias("_doc"), "_host", "_fp", "text"))
+    return (
+        counted.select("_doc", "_host", "_fp", "text", F.struct(*COUNTS).alias("_counts")).join(gone, ["_host", "_fp"], "left")
+        .withColumn("_left", F.when(F.col("_gone").isNull(), whole).otherwise(_let(lines, split_off)))
+        .withColumn("_failed", failed)
+        .withColumn("_kept", ~F.col("_failed") & (chars - F.col("_left.chars") >= min_left * chars))
+        .select(
+            "_doc.*",
+            F.struct("_counts.*", F.col("_failed").alias("base_failed"), F.col("_kept").alias("kept"), F.col("_left.chars").alias("boilerplate_chars")).alias("_verdict"),
+        )
+    )
+
+
+def judge_documents(docs: DataFrame, keys: list[str], host: str = "source", **rules) -> DataFrame:
+    """Judge every document; one row per input row with ``keys``, the counts, the and the verdict.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_pct`` percent of them in repeated three-word windows. A line is
-    boilerplate of its host if more than ``line_share`` of the host's distinct
-    documents hold it, and at least ``min_line_docs``. ``boilerplate_chars``
-    counts the characters of such lines. ``kept`` is false if the base rules fail
-    or less than ``min_left`` of the characters remain without boilerplate.
+    boilerplate of its host if at least ``min_line_docs`` distinct documents of
+    the host hold it; texts that share ``copy_share`` of their windows are near
+    copies and count once. ``boilerplate_chars`` counts the characters of such lines. ``kept`` is false if the base
+    rules fail or less than ``min_left`` of the characters remain. The counts are
+    those of the text as it came.
 
     A null text counts as empty, documents without a host form one host of
     their own, and repeated rows are each judged alike.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    slim = document_counts(docs.select(*keys, F.col(host).alias("_host"), "text"))
-    # the row number ties lines to their document even if keys repeat; it is fixed by the checkpoint
-    slim = slim.drop("text").withColumn("_host", F.xxhash64("_host")).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-
-    held = slim.select("_row", "_host", "_fp", F.explode("_lines").alias("_line")).select(
-        "_row", "_host", "_fp", F.col("_line.line").alias("_hash"), F.col("_line.chars").alias("_chars")
-    )
-    hosts = slim.select("_host", "_fp").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_docs"))
-    spread = held.select("_host", "_hash", "_fp").distinct().groupBy("_host", "_hash").agg(F.count(F.lit(1)).alias("_n"))
-    common = (
-        spread.where(F.col("_n") >= min_line_docs).join(hosts, "_host").where(F.col("_n") > line_share * F.col("_docs"))
-        .select("_host", "_hash").checkpoint()
-    )
-    lost = held.join(common, ["_host", "_hash"]).groupBy("_row").agg(F.sum("_chars").alias("boilerplate_chars"))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
-    left = F.col("_chars") - F.col("boilerplate_chars")
-    return (
-        slim.drop("_lines", "_fp", "_host").join(lost, "_row", "left")
-        .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0).cast("long")))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("_chars")))
-        .select(*keys, *COUNTS, "base_failed", "kept", "boilerplate_chars")
-    )
+    slim = docs.select(*keys, F.col(host).alias("_source"), "text")
+    return _judged(slim, "_source", **rules).select(*keys, "_verdict.*")
 
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
-    """The documents that pass the rules, as they came; ``docs`` needs ``doc_id``, ``source`` and ``text``."""
-    row = F.xxhash64("doc_id", "source", "text")
-    marked = docs.withColumn("_key", row)
-    bad = judge_documents(marked, ["_key"], **rules).where(~F.col("kept")).select("_key").distinct().checkpoint()
-    return marked.join(bad, "_key", "left_anti").drop("_key")
+    """The documents that pass the rules, as they came; ``docs`` needs ``source`` and ``text``."""
+    return _judged(docs, **rules).where("_verdict.kept").drop("_verdict")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

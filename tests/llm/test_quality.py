@@ -41,13 +41,15 @@ def test_counts_on_random_texts(spark, texts):
     assert all(tuple(out[i][c] for c in quality.COUNTS) == plain_counts(t) for i, t in enumerate(texts))
 
 
-def test_boilerplate_documents_go_and_copies_stay(spark):
-    def letters(x):  # digits do not tell lines apart
-        return "".join(chr(97 + int(c)) if c.isdigit() else c for c in str(x))
+def letters(x):  # digits do not tell lines apart
+    return "".join(chr(97 + int(c)) if c.isdigit() else c for c in str(x))
+
 
-    def prose(i, n):
-        return " ".join(f"w{letters(i)}x{letters(k)}" for k in range(n))
+def prose(i, n):
+    return " ".join(f"w{letters(i)}x{letters(k)}" for k in range(n))
 
+
+def test_boilerplate_documents_go_and_copies_stay(spark):
     banner = prose("banner", 60)
     texts = [f"{prose(i, 80)}\n{banner}" for i in range(90)]  # real text with a banner: kept
     texts += [f"{banner}\nw{i}" for i in range(100, 105)]  # a banner and little else: rejected
@@ -60,3 +62,16 @@ def test_boilerplate_documents_go_and_copies_stay(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [*range(90), *range(95, 135)]
     assert quality.judge_documents(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_banner_in_a_few_percent_of_documents(spark):
+    # made-up host: 1000 plain texts, 40 with a banner, 3 that are little but the banner, 60 near copies of a popular text
+    banner = prose("banner", 60)
+    popular = [prose(f"popular{k}", 20) for k in range(10)]
+    texts = [prose(i, 80) for i in range(1000)]
+    texts += [f"{prose(i, 80)}\n{banner}" for i in range(1000, 1040)]
+    texts += [f"{banner}\nw{letters(i)}" for i in range(3)]
+    texts += ["\n".join([*popular[: i % 10], f"{popular[i % 10]} changed{letters(i)}", *popular[i % 10 + 1 :]]) for i in range(60)]
+    out = judged(spark, texts)
+    assert [out[i].boilerplate_chars for i in range(len(texts))] == [0] * 1000 + [len(banner)] * 43 + [0] * 60
+    assert [i for i in range(len(texts)) if not out[i].kept] == [1040, 1041, 1042]
