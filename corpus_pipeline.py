@@ -20,20 +20,24 @@ from martlet.plans.tables import read_table
 from martlet.session import scratch_path
 
 
+def with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Set ``n_chars`` to the length of the changed texts, with the columns of ``docs``."""
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those unlike every labelled language."""
     return with_language(docs, fit_languages(docs)).where("accepted").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repetitive, or hold little but their host's boilerplate."""
-    return keep_good_documents(docs)
+    """Take out the boilerplate lines of each host; documents with little else, and short or repetitive ones, go."""
+    return with_length(keep_good_documents(docs), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that repeat earlier ones; a document with no words left goes."""
-    left = remove_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_length(remove_repeated_lines(docs).where(F.col("text").rlike(r"\S")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

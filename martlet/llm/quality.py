@@ -4,8 +4,8 @@ Base rules count words, symbols, repeated lines and repeated three-word
 windows of each text. The line rule then looks across documents: each
 normalised line is hashed, and the distinct documents of a host that hold it
 are counted. Lines in too many of them are boilerplate (menus, banners,
-footers). A document that has hardly any text
-left without them is rejected.
+footers) and are taken out of the text. A document that has hardly any text
+left is rejected.
 
 Copies must not look like boilerplate, or a popular text would vanish with all
 its copies. Equal texts therefore count as one document, and so does a group
@@ -156,7 +156,7 @@ def _judged(
     sample: int = 64,
     max_broadcast: int = 500_000,
 ) -> DataFrame:
-    """``docs`` with the counts and the verdict in the struct ``_verdict``."""
+    """``docs`` with boilerplate lines taken out of ``text``, and the counts and the verdict in the struct ``_verdict``."""
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.withColumns({"_host": F.xxhash64(host), "_fp": F.xxhash64("text")})
     gone = _boilerplate(marked.select("_host", "_fp", "text"), min_line_docs, copy_share, sample)
@@ -180,20 +180,21 @@ def _judged(
         .withColumn("_failed", failed)
         .withColumn("_kept", ~F.col("_failed") & (chars - F.col("_left.chars") >= min_left * chars))
         .select(
-            "_doc.*",
+            *[F.col("_left.text") if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns],
             F.struct("_counts.*", F.col("_failed").alias("base_failed"), F.col("_kept").alias("kept"), F.col("_left.chars").alias("boilerplate_chars")).alias("_verdict"),
         )
     )
 
 
 def judge_documents(docs: DataFrame, keys: list[str], host: str = "source", **rules) -> DataFrame:
-    """Judge every document; one row per input row with ``keys``, the counts, the and the verdict.
+    """Judge every document; one row per input row with ``keys``, the counts, the verdict and the cleaned ``text``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_pct`` percent of them in repeated three-word windows. A line is
     boilerplate of its host if at least ``min_line_docs`` distinct documents of
     the host hold it; texts that share ``copy_share`` of their windows are near
-    copies and count once. ``boilerplate_chars`` counts the characters of such lines. ``kept`` is false if the base
+    copies and count once. ``text`` comes without such lines, and
+    ``boilerplate_chars`` counts their characters. ``kept`` is false if the base
     rules fail or less than ``min_left`` of the characters remain. The counts are
     those of the text as it came.
 
@@ -201,14 +202,14 @@ def judge_documents(docs: DataFrame, keys: list[str], host: str = "source", **ru
     their own, and repeated rows are each judged alike.
     """
     slim = docs.select(*keys, F.col(host).alias("_source"), "text")
-    return _judged(slim, "_source", **rules).select(*keys, "_verdict.*")
+    return _judged(slim, "_source", **rules).select(*keys, "_verdict.*", "text")
 
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
-    """The documents that pass the rules, as they came; ``docs`` needs ``source`` and ``text``."""
+    """The documents that pass the rules, without boilerplate lines; ``docs`` needs ``source`` and ``text``."""
     return _judged(docs, **rules).where("_verdict.kept").drop("_verdict")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts and the verdict for every document."""
+    """The counts, the verdict and the text without boilerplate for every document."""
     return judge_documents(read_table(spark, data_dir, "documents"), ["doc_id"])

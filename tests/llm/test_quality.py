@@ -75,3 +75,16 @@ def test_banner_in_a_few_percent_of_documents(spark):
     out = judged(spark, texts)
     assert [out[i].boilerplate_chars for i in range(len(texts))] == [0] * 1000 + [len(banner)] * 43 + [0] * 60
     assert [i for i in range(len(texts)) if not out[i].kept] == [1040, 1041, 1042]
+
+
+def test_boilerplate_is_taken_out_of_the_text(spark):
+    # made-up host with one banner between two paragraphs; the null text and blank lines stay as they are
+    banner = prose("banner", 60)
+    texts = [f"{prose(i, 80)}\n\n{banner}\n{prose(i + 100, 9)}" for i in range(30)] + [None]
+    clean = [x and x.replace(f"{banner}\n", "") for x in texts]
+    rows = [(i, t, "h") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for limit in (0, 1000):  # joined by shuffle and by broadcast
+        out = quality.judge_documents(docs, ["doc_id"], max_broadcast=limit)
+        assert [r.text for r in out.orderBy("doc_id").collect()] == clean
+    assert [r.text for r in quality.keep_good_documents(docs).orderBy("doc_id").collect()] == clean[:30]
