@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.plans.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+# Any other start tag ends an open head, whose own end tag may be left out.
+IN_HEAD = set("head base basefont bgsound link meta title noscript noframes script style template".split())
 UNSEEN = set("head script style template noscript title datalist iframe object audio video canvas svg".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCK = SPACED | set("html body div article section header footer nav main aside address form fieldset li dt dd tr hr details summary figcaption caption".split())
@@ -62,7 +64,13 @@ class _Renderer(HTMLParser):
     def indent(self) -> str:
         return "  " * len(self.lists) if len(self.pages) == 1 else ""
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.end_element()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         ends, walls = CLOSES.get(tag, ()), CONTAINERS.get(tag, {"table", "td", "th"})
         for at in range(len(self.open) - 1, -1, -1) if any(self.count[t] for t in ends) else ():
             if self.open[at][0] in walls:
@@ -142,6 +150,8 @@ class _Renderer(HTMLParser):
         return tag
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.leave_head()
         if self.hidden:
             return
         page = self.pages[-1]

@@ -15,6 +15,13 @@ def test_only_visible_text():
     assert render(page) == "a\n\nd"
 
 
+def test_head_without_end_tag():
+    # made-up pages that leave out </head> and <body>
+    assert render("<head><title>T</title><p>Hello") == "Hello"
+    assert render("<html><head>\n<meta charset=utf-8><title>T</title>\n<style>p{}</style>\nHello <b>you</b>") == "Hello you"
+    assert render("<head><script>var x</script><noscript><p>off</p></noscript><link rel=a><h1>A</h1>b") == "A\n\nb"
+
+
 def test_broken_and_odd_pages_do_not_fail(spark):
     assert render("</p></td><td>x</table><li>y<<b") .startswith("x")
     assert render("<div>" * 30_000 + "deep") == "deep"
