@@ -26,3 +26,15 @@ def test_finds_rewritten_copies_and_nothing_else(spark):
 def test_known_texts_have_distinct_digests_per_licence(spark):
     known = licenses.known_licenses(spark)
     assert licenses.license_digests(known).count() == known.count()
+
+
+def test_finds_whole_licence_files(spark):
+    known = licenses.known_licenses(spark)
+    texts = [(r.license_id, r.text) for r in known.collect()]
+    full = {i: t for i, t in texts if len(t) > 5000}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC-BY-SA-4.0"} <= set(full)
+    mit = next(t for i, t in texts if i == "MIT" and len(t) > 200)
+    # made-up files: the usual MIT file, and a licence with other line breaks
+    rows = [(1, f"MIT License\n\nCopyright (c) 2020 A. Nobody\n\n{mit}\n"), (2, full["MPL-2.0"].replace("\n\n", "\n\n\n"))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).where("whole_document")
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == [(1, "MIT"), (2, "MPL-2.0")]
