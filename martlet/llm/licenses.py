@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from martlet.plans.tables import read_table
 
-# Every licence holds one of these; texts without any are not brought into canonical form.
-MARKERS = ["licen", "permi", "public domain"]
+# Every licence holds one of these, none of which a space or line break can split; texts without any are not brought into canonical form.
+MARKERS = ["licen", "permi", "domain"]
 
 # Spellings that mean the same in a licence text, as (pattern, unified form).
 EQUIVALENT_SPELLINGS = [

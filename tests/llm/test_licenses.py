@@ -38,3 +38,10 @@ def test_finds_whole_licence_files(spark):
     rows = [(1, f"MIT License\n\nCopyright (c) 2020 A. Nobody\n\n{mit}\n"), (2, full["MPL-2.0"].replace("\n\n", "\n\n\n"))]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).where("whole_document")
     assert sorted((r.doc_id, r.license_id) for r in found.collect()) == [(1, "MIT"), (2, "MPL-2.0")]
+
+
+def test_line_breaks_and_hyphens_inside_a_notice(spark):
+    # made-up copies of one notice
+    notice = "This is free and unencumbered software released into the public{}domain."
+    docs = spark.createDataFrame([(i, notice.format(x)) for i, x in enumerate([" ", "\n", "-", "  "])], "doc_id long, text string")
+    assert licenses.scan_licenses(docs, licenses.known_licenses(spark)).where("whole_document").count() == 4
