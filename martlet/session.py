@@ -10,6 +10,7 @@ error the caller must fix.
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +40,10 @@ def release_shuffles(spark: SparkSession) -> None:
 
     Spark removes them when the driver's garbage collector finds the finished
     plans; a long job on busy disks should not wait for that to happen by chance.
+    Objects dropped in Python reach the driver's JVM with up to a second's delay.
     """
     gc.collect()
+    time.sleep(1.5)
     spark.sparkContext._jvm.System.gc()
 
 
