@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -44,7 +45,18 @@ BASE = 0x9E3779B97F4A7C15
 WORD_BYTES = np.arange(256, dtype=np.uint8)
 WORD_BYTES[9:14] = SPACE
 
-PACKED = "bucket long, texts binary, docs binary, digests binary, starts binary, counts binary"
+PACKED = "bucket long, texts binary, places binary"
+
+
+def packed_places(places: np.ndarray) -> bytes:
+    """Rows of whole numbers, compressed byte by byte, since most of their upper bytes are alike."""
+    planes = np.ascontiguousarray(places, dtype=np.int64).view(np.uint8).reshape(len(places), -1, 8)
+    return zstandard.compress(planes.transpose(0, 2, 1).tobytes(), 1)
+
+
+def unpacked_places(packed: bytes, rows: int = 4) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(rows, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
 
 def _joined(values: np.ndarray, n: int) -> np.ndarray:
@@ -121,11 +133,11 @@ def _one_document_each(piece: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.
 
 
 def packed_windows(docs: DataFrame, window: int, buckets: int, common: np.ndarray) -> DataFrame:
-    """Packed strings of windows by bucket, with the place of each; ``texts`` is null for repeats that are known already."""
+    """Packed strings of windows by bucket, with the places (document, text hash, first word, windows) of each.
 
-    def row(bucket: int, texts: bytes | None, *columns: np.ndarray) -> dict:
-        named = zip(("docs", "digests", "starts", "counts"), columns)
-        return {"bucket": bucket, "texts": texts} | {name: c.astype(np.int64).tobytes() for name, c in named}
+    ``texts`` is null for repeats that are known already.
+    """
+    schema = pa.schema([("bucket", pa.int64()), ("texts", pa.binary()), ("places", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,22 +154,18 @@ def packed_windows(docs: DataFrame, window: int, buckets: int, common: np.ndarra
                 strings = [data[a:b] for a, b in zip(offsets[first].tolist(), offsets[first + counts + window - 1].tolist())]
                 new = np.array([not (s in seen or seen.add(s)) for s in strings])
                 doc = rows[first]
-                place = (ids[doc], digests[doc], first - np.searchsorted(rows, doc), counts)
+                places = np.stack([ids[doc], digests[doc], first - np.searchsorted(rows, doc), counts])
                 bucket = (mix(chosen) % np.uint64(buckets)).astype(np.int64)
                 order = np.flatnonzero(new)[np.argsort(bucket[new], kind="stable")]
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
-                out = [row(int(bucket[at[0]]), b"".join([strings[i] for i in at]), *[c[at] for c in place]) for at in np.split(order, cuts[1:])]
+                out = [(int(bucket[at[0]]), zstandard.compress(b"".join([strings[i] for i in at]), 1), packed_places(places[:, at])) for at in np.split(order, cuts[1:])]
                 if not new.all():
-                    out.append(row(int(digests[0] % buckets), None, *[c[~new] for c in place]))
-                yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("bucket", pa.int64()), *[(n, pa.binary()) for n in ("texts", "docs", "digests", "starts", "counts")]]))
+                    out.append((int(digests[0] % buckets), None, packed_places(places[:, ~new])))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     return docs.select("id", "digest", "text").mapInArrow(pack, PACKED)
 
 
-def _numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int64)
-
-
 def _repeated(texts: list[bytes], docs: np.ndarray, digests: np.ndarray, starts: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
     """For each window of the packed strings, in order, whether its words also start at an earlier place."""
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -201,11 +209,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for part, repeats in ((group.filter(known), True), (group.filter(pc.invert(known)), False)):
             if not part.num_rows:
                 continue
-            ids, digests, starts, counts = [_numbers(part.column(c)) for c in ("docs", "digests", "starts", "counts")]
+            ids, digests, starts, counts = np.concatenate([unpacked_places(p) for p in part.column("places").to_pylist()], axis=1)
             if repeats:
                 out.append((ids, digests, starts, starts + counts + window - 1))
                 continue
-            gone = np.flatnonzero(_repeated(part.column("texts").to_pylist(), ids, digests, starts, counts, window))
+            gone = np.flatnonzero(_repeated([zstandard.decompress(t) for t in part.column("texts").to_pylist()], ids, digests, starts, counts, window))
             run, place = np.repeat(np.arange(len(counts)), counts)[gone], (np.repeat(starts, counts) + _steps(counts))[gone]
             new = np.ones(len(gone), dtype=bool)
             new[1:] = (np.diff(run) != 0) | (np.diff(place) != 1)
