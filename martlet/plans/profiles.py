@@ -16,7 +16,7 @@ from martlet.plans.mart import all_dates_fact_rows, typed_registrations
 from martlet.plans.sql_snippets import lenient_date_sql, lenient_int_sql
 from martlet.plans.tables import ADDRESS_DOCS, DEFAULT_LOAD_DATE, PROFILES, read_table
 from martlet.sources.readers import PROFILE_COLUMNS
-from martlet.sources.writers import WarehouseTable, merge_feed
+from martlet.sources.writers import Merge, WarehouseTable, merge_feed
 
 ATTRIBUTE_COLUMNS = PROFILE_COLUMNS[1:]
 
@@ -108,6 +108,7 @@ def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.where(F.size("changed") > 0)
 
 
+CONSUMER_BUCKETS = 64  # of tables kept by consumer; a day's merge rewrites those with arrivals
 HISTORY_TUPLE = ("cty_code", "regis_id", "lty_id", "regis_date", "regis_channel", "regis_gender", "regis_city")
 
 
@@ -158,6 +159,13 @@ def merge_registrations(history: DataFrame, extracts: DataFrame) -> DataFrame:
     return history.where("NOT is_current").unionByName(newest.select(history.columns))
 
 
+def _consumer_bucket(column: str):
+    return lambda: F.pmod(F.xxhash64(column), F.lit(CONSUMER_BUCKETS))
+
+
+HISTORY_MERGE = Merge(registration_history, merge_registrations, _consumer_bucket("regis_cnsm_id"), _consumer_bucket("cnsm_id"))
+
+
 def regis_dim_history(
     spark: SparkSession, data_dir: str, table: WarehouseTable | None = None, load_date: str | None = None
 ) -> DataFrame:
@@ -166,7 +174,7 @@ def regis_dim_history(
     With a ``table``, the extract of ``load_date`` (of every date when None) is merged
     into the history it holds. Without one, the history is built from every extract.
     """
-    return merge_feed(_profiles(spark, data_dir), table, load_date, registration_history, merge_registrations)
+    return merge_feed(_profiles(spark, data_dir), table, load_date, HISTORY_MERGE)
 
 
 def current_children(profiles: DataFrame) -> DataFrame:
@@ -207,6 +215,9 @@ def merge_children(current: DataFrame, day_rows: DataFrame) -> DataFrame:
     )
 
 
+CHILDREN_MERGE = Merge(current_children, merge_children, _consumer_bucket("regis_cnsm_id"), _consumer_bucket("regis_cnsm_id"))
+
+
 def child_dim_upsert(
     spark: SparkSession, data_dir: str, table: WarehouseTable | None = None, load_date: str | None = None
 ) -> DataFrame:
@@ -215,7 +226,7 @@ def child_dim_upsert(
     With a ``table``, the extract of ``load_date`` (of every date when None) is merged
     into what the table holds. Without one, the result is that of merging every extract.
     """
-    return merge_feed(_profiles(spark, data_dir), table, load_date, current_children, merge_children)
+    return merge_feed(_profiles(spark, data_dir), table, load_date, CHILDREN_MERGE)
 
 
 def consumer_contact(spark: SparkSession, data_dir: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:

@@ -13,7 +13,7 @@ from martlet.functions import upper_code
 from martlet.operators.latest import latest_per_key
 from martlet.plans.sql_snippets import txn_current_sql
 from martlet.plans.tables import TRANSACTIONS, read_table
-from martlet.sources.writers import WarehouseTable, merge_feed
+from martlet.sources.writers import Merge, WarehouseTable, merge_feed
 
 TXN_COLUMNS = (
     "app_transaction_id",
@@ -24,6 +24,7 @@ TXN_COLUMNS = (
     "activity_timestamp",
     "ins_dt",
 )
+IDS_PER_BUCKET = 10_000_000
 HOUSE_MEMBER = "M0000000007"
 
 
@@ -41,16 +42,24 @@ def merge_transactions(current: DataFrame, extract: DataFrame) -> DataFrame:
     return current_transactions(current.unionByName(extract))
 
 
+def _id_range():
+    return F.floor(F.col("app_transaction_id") / IDS_PER_BUCKET)
+
+
+MERGE = Merge(current_transactions, merge_transactions, _id_range, _id_range)
+
+
 def txn_current(
     spark: SparkSession, data_dir: str, table: WarehouseTable | None = None, load_date: str | None = None
 ) -> DataFrame:
     """Current transactions table: extracts merged by id, later load dates winning.
 
     With a ``table``, the extract of ``load_date`` (of every date when None) is merged
-    into what the table holds. Without one, the result is that of merging every extract.
+    into what the table holds. Ids grow with time, so the table is split by ranges of
+    ids and a day's extract changes the newest ranges and those of its corrections.
+    Without a table, the result is that of merging every extract.
     """
-    extract = read_table(spark, data_dir, TRANSACTIONS)
-    return merge_feed(extract, table, load_date, current_transactions, merge_transactions)
+    return merge_feed(read_table(spark, data_dir, TRANSACTIONS), table, load_date, MERGE)
 
 
 def daily_points_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,25 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    jpath, fs = _hadoop_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def add_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Add a small file that readers see whole or not at all; an existing one is an error."""
+    part, fs = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(part, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    jpath, _ = _hadoop_path(spark, path)
+    if fs.exists(jpath) or not fs.rename(part, jpath):
+        fs.delete(part, False)
+        raise FileExistsError(path)

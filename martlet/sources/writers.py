@@ -2,10 +2,10 @@
 
 Staging writes replace only the partitions present in the written rows
 (dynamic partition overwrite), so a rerun for one load date is repeatable and
-keeps every other date. Warehouse publication is two-phase: the result is
-first written under the shared scratch folder, its row count is checked there,
-and only then does it replace the warehouse table. Random keys are therefore
-generated exactly once and a refused empty result leaves the table untouched.
+keeps every other date. A warehouse table is replaced in two steps: the result is
+written beside the old table, its row count is checked there, and only then does the
+table switch to it. Random keys are therefore generated exactly once, and a refused
+empty result or a run that stops leaves the table untouched.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.session import list_dir_names, path_exists, remove_own_path, scratch_path
-from martlet.sources.readers import EmptyInputError
+from martlet.sources.readers import EmptyInputError, read_jdbc_query
+from martlet.sources.snapshots import Snapshots
 
 
 def write_staged(df: DataFrame, staging_root: str, feed: str, partition_column: str = "ins_dt") -> None:
@@ -60,8 +61,9 @@ class WarehouseTable:
     """A warehouse target: a JDBC table, or a Parquet table folder.
 
     With ``url`` set the table is written and read through JDBC (any database
-    whose driver is on the classpath); otherwise ``path`` names a Parquet
-    folder, which is how the mart runs on a lake without a database.
+    whose driver is on the classpath). Otherwise ``path`` names a folder with the
+    table's snapshots, which is how the mart runs on a lake without a database; a
+    folder of plain Parquet files can be read too, until the table is next written.
     """
 
     name: str
@@ -69,69 +71,101 @@ class WarehouseTable:
     url: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def snapshots(self) -> Snapshots:
+        if self.path is None:
+            raise ValueError(f"warehouse table {self.name} has neither a url nor a path")
+        return Snapshots(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.url:
             return spark.read.format("jdbc").option("url", self.url).options(**dict(self.options)).option("dbtable", self.name).load()
-        if self.path is None:
-            raise ValueError(f"warehouse table {self.name} has neither a url nor a path")
-        return spark.read.parquet(self.path)
+        return spark.read.parquet(*(self.snapshots.folders(spark).values() or [self.path]))
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of ``sql``, which names the table as ``{table}``; a database runs it itself."""
         if self.url:
-            text = sql.replace("{table}", self.name)
-            return spark.read.format("jdbc").option("url", self.url).options(**dict(self.options)).option("query", text).load()
+            return read_jdbc_query(spark, self.url, sql.replace("{table}", self.name), self.options)
         return spark.sql(sql, table=self.read(spark))
 
     def exists(self, spark: SparkSession) -> bool:
-        """Whether a Parquet table was fully written; a database table is taken to exist."""
-        return bool(self.url) or path_exists(spark, f"{self.path}/_SUCCESS")
-
-    def overwrite(self, df: DataFrame) -> None:
+        """Whether the table was ever fully written."""
         if self.url:
-            df.write.format("jdbc").option("url", self.url).options(**dict(self.options)).option("dbtable", self.name).mode("overwrite").save()
-        else:
-            df.write.mode("overwrite").parquet(self.path)
+            schema, _, name = self.name.lower().rpartition(".")
+            where = f"lower(table_name) = '{name}'" + (f" AND lower(table_schema) = '{schema}'" if schema else "")
+            found = f"SELECT count(*) AS n FROM information_schema.tables WHERE {where}"
+            return read_jdbc_query(spark, self.url, found, self.options).first()[0] > 0
+        return bool(self.snapshots.numbers(spark)) or path_exists(spark, f"{self.path}/_SUCCESS")
 
 
 def publish_table(df: DataFrame, table: WarehouseTable, allow_empty: bool = False) -> int:
     """Replace a warehouse table with ``df`` and return its row count.
 
-    The rows are staged once under the shared checkpoint folder, so keys drawn
-    at random while computing them are fixed before anything is published. An
-    empty result is refused unless ``allow_empty``; the table is then left as
-    it was.
+    The rows are written once before anything is published, so keys drawn at random
+    while computing them are fixed. An empty result is refused unless ``allow_empty``;
+    the table is then left as it was.
     """
     spark = df.sparkSession
-    incoming = scratch_path(spark, f"incoming-{table.name.replace('.', '_')}")
+    incoming = scratch_path(spark, f"incoming-{table.name.replace('.', '_')}") if table.url else table.snapshots.new_folder()
+    published = False
     try:
         df.write.parquet(incoming)
-        staged = spark.read.parquet(incoming)
-        rows = staged.count()
+        rows = spark.read.parquet(incoming).count()
         if rows == 0 and not allow_empty:
             raise EmptyInputError(f"refusing to replace {table.name} with an empty result")
-        table.overwrite(staged)
+        if table.url:
+            staged = spark.read.parquet(incoming).write.format("jdbc").option("url", table.url)
+            staged.options(**dict(table.options)).option("dbtable", table.name).mode("overwrite").save()
+        else:
+            table.snapshots.switch(spark, {WHOLE: incoming})
+            published = True
         return rows
     finally:
-        remove_own_path(spark, incoming)
+        if not published:
+            remove_own_path(spark, incoming)
+
+
+WHOLE = "whole"  # the part of a table that was not written in buckets
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How a feed is merged into a kept table.
+
+    ``build`` makes the table from feed rows alone, ``merge`` adds feed rows to table
+    rows. Both work within buckets of the key, which ``feed_bucket`` and
+    ``table_bucket`` tell for a row of the feed and of the table.
+    """
+
+    build: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    feed_bucket: Callable[[], Column]
+    table_bucket: Callable[[], Column]
 
 
-def merge_feed(
-    feed: DataFrame,
-    table: WarehouseTable | None,
-    load_date: str | None,
-    build: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
+def merge_feed(feed: DataFrame, table: WarehouseTable | None, load_date: str | None, how: Merge) -> DataFrame:
     """Merge a feed's rows of one load date (all when None) into a kept table and return the table.
 
-    ``build`` makes the table from a feed alone, ``merge`` adds a feed to the
-    table. Without a table nothing is kept.
+    Only buckets that have rows in the feed are read and written; the others stay as
+    they are. Without a table nothing is kept. A database table is replaced wholly.
     """
     rows = feed if load_date is None else feed.where(F.col("ins_dt") == F.lit(load_date).cast("date"))
     if table is None:
-        return build(rows)
+        return how.build(rows)
     spark = feed.sparkSession
-    merged = merge(table.read(spark), rows) if table.exists(spark) else build(rows)
-    publish_table(merged, table, allow_empty=True)
+    if table.url:
+        publish_table(how.merge(table.read(spark), rows) if table.exists(spark) else how.build(rows), table, allow_empty=True)
+        return table.read(spark)
+    present = table.snapshots.folders(spark) or ({WHOLE: table.path} if table.exists(spark) else {})
+    touched = {str(r[0]) for r in rows.select(how.feed_bucket()).distinct().collect()} | {WHOLE}
+    old = [folder for bucket, folder in present.items() if bucket in touched]
+    merged = how.merge(spark.read.parquet(*old), rows) if old else how.build(rows)
+    target = table.snapshots.new_folder()
+    merged.withColumn("bucket", how.table_bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
+    written = {name.partition("=")[2]: f"{target}/{name}" for name in list_dir_names(spark, target) if name.startswith("bucket=")}
+    folders = {b: f for b, f in present.items() if b not in touched} | written
+    if not folders:  # a table without rows still has columns
+        merged.limit(0).write.parquet(f"{target}/none")
+        folders = {WHOLE: f"{target}/none"}
+    table.snapshots.switch(spark, folders)
     return table.read(spark)
