@@ -428,7 +428,7 @@ FROM (SELECT DISTINCT regis_cnsm_id, regis_cty_code, child_id, child_nb, child_g
 """
 
 
-def _fact_sql(date_filter: str, dim_date_join: str) -> str:
+def _fact_sql(date_filter: str, dim_date_join: str, receipt_join: str = "TRUE") -> str:
     return f"""
 WITH rec AS (SELECT *, {lenient_int_sql('sblp_transaction_id', 'BIGINT')} AS rk FROM receipts),
 dim AS (SELECT DISTINCT regis_cnsm_id AS cnsm_id, {_CTY} AS cty_code, {_RID} AS regis_id, regis_date,
@@ -436,7 +436,7 @@ dim AS (SELECT DISTINCT regis_cnsm_id AS cnsm_id, {_CTY} AS cty_code, {_RID} AS
 pairs AS (
   SELECT t.*, r.loyalty_id, r.products, r.base_point_value, r.mobile_uid, r.mobile_os, r.receipt_status,
          r.msg_code
-  FROM txn_sync t LEFT JOIN rec r ON r.rk = t.app_transaction_id
+  FROM txn_sync t LEFT JOIN rec r ON r.rk = t.app_transaction_id AND {receipt_join}
   WHERE {date_filter} AND (r.ins_dt = t.ins_dt OR r.ins_dt IS NULL))
 SELECT CAST(uuid() AS VARCHAR) AS rtl_txn_key, CAST(p.app_transaction_id AS VARCHAR) AS txn_id,
        {item_count_sql('p.products')} AS txn_item_qty, p.transaction_point_value AS txn_loy_val_std_ccy,
@@ -455,6 +455,7 @@ FROM pairs p LEFT JOIN dim d ON d.lty_id = p.loyalty_id AND {dim_date_join}
 
 RETAIL_TXN_FACT_SQL = _fact_sql(f"t.ins_dt = DATE '{DEFAULT_LOAD_DATE}'", f"d.ins_dt = DATE '{DEFAULT_LOAD_DATE}'")
 FACT_BACKFILL_SQL = _fact_sql("TRUE", "d.ins_dt = p.ins_dt")
+FACT_AS_FIRST_BUILT_SQL = _fact_sql("TRUE", "d.ins_dt = p.ins_dt", "r.ins_dt <= t.ins_dt")
 
 MART_LOAD_SQL = f"""
 SELECT 'regis_dim' AS target, (SELECT count(*) FROM ({REGIS_DIM_SQL})) AS rows

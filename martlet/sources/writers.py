@@ -32,25 +32,29 @@ def write_staged(df: DataFrame, staging_root: str, feed: str, partition_column:
     )
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> None:
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # the folder name of rows without a partition value
+
+
+def replace_partitions(df: DataFrame, path: str, columns: str | Sequence[str], values: Sequence) -> None:
     """Make the partitions ``values`` of a Parquet table hold exactly the rows of ``df``.
 
     All other partitions stay. A value that has no rows in ``df`` loses the rows
-    it had before. ``values`` is a short list, such as the load dates of a run.
-    Rows are grouped by partition before the write, so that a date gets a few
-    large files, and a large date is still written by several tasks.
+    it had before. ``values`` is a short list, such as the load dates of a run; with
+    several ``columns`` it holds tuples. Rows are grouped by partition before the write,
+    so that a date gets a few large files, and a large date is still written by several tasks.
     """
-    spark, present = df.sparkSession, set(list_dir_names(df.sparkSession, path))
-    folders = [f"{path}/{column}={value}" for value in values if f"{column}={value}" in present]
-    before = {folder: list_dir_names(spark, folder) for folder in folders}
+    spark, columns = df.sparkSession, [columns] if isinstance(columns, str) else list(columns)
+    named = [value if isinstance(value, tuple) else (value,) for value in values]
+    folders = [f"{path}/" + "/".join(f"{c}={NO_VALUE if v is None else v}" for c, v in zip(columns, value)) for value in named]
+    before = {folder: files for folder in folders if (files := list_dir_names(spark, folder))}
     (
-        df.hint("rebalance", column)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
-    others = StructType([f for f in df.schema if f.name != column])
+    others = StructType([f for f in df.schema if f.name not in columns])
     for folder, files in before.items():
         if list_dir_names(spark, folder) == files:  # a replaced partition has new file names
             spark.createDataFrame([], others).write.mode("overwrite").parquet(folder)
