@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from martlet.functions import item_count, lenient_bigint, lenient_int, lenient_smallint, surrogate_key
 from martlet.plans.sql_snippets import item_count_sql, lenient_int_sql
 from martlet.plans.tables import (
+    ADDRESS_DOCS,
     DEFAULT_LOAD_DATE,
     PROFILES,
     RECEIPTS,
@@ -257,6 +258,7 @@ class MartInputs:
     transactions: DataFrame
     receipts: DataFrame
     profiles: DataFrame
+    addresses: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> MartInputs:
@@ -264,14 +266,33 @@ class MartInputs:
             read_table(spark, data_dir, TRANSACTIONS),
             read_table(spark, data_dir, RECEIPTS),
             read_table(spark, data_dir, PROFILES),
+            read_table(spark, data_dir, ADDRESS_DOCS) if path_exists(spark, f"{data_dir.rstrip('/')}/{ADDRESS_DOCS}.parquet") else None,
         )
 
 
-def holds_load_date(spark: SparkSession, table: WarehouseTable, load_date: str) -> bool:
-    """Whether a dimension table exists and all its rows are of ``load_date``."""
+@dataclass(frozen=True)
+class SqlTarget:
+    """A warehouse target that exists only in configuration.
+
+    ``sql`` names its inputs in braces: the staged ``feeds``, and the results of
+    ``queries``, each a query over warehouse tables. ``:load_date`` is the load date.
+    """
+
+    sql: str
+    feeds: Sequence[str] = ("transactions", "receipts", "profiles")
+    queries: Mapping[str, str] = field(default_factory=dict)
+
+    def rows(self, spark: SparkSession, inputs: MartInputs, warehouse: Warehouse, load_date: str) -> DataFrame:
+        named = {feed: getattr(inputs, feed) for feed in self.feeds}
+        named |= {name: warehouse.query(spark, query) for name, query in self.queries.items()}
+        return run_sql_transform(spark, named, self.sql, {"load_date": load_date})
+
+
+def holds_load_date(spark: SparkSession, table: WarehouseTable, load_date: str, column: str = "ins_dt") -> bool:
+    """Whether a mart table exists and all its rows are of ``load_date``."""
     if not table.exists(spark):
         return False
-    other = ~F.col("ins_dt").eqNullSafe(F.lit(load_date).cast("date"))
+    other = ~F.col(column).eqNullSafe(F.lit(load_date).cast("date"))
     return table.read(spark).where(other).isEmpty()
 
 
@@ -282,15 +303,16 @@ def build_target(
     warehouse: Warehouse,
     load_date: str,
     allow_empty: bool = False,
-    sql: Mapping[str, str] | None = None,
+    sql: Mapping[str, str | SqlTarget] | None = None,
 ) -> int:
     """Build one target for a load date, replace its warehouse table, return its row count.
 
-    ``sql`` defines further targets, or other rules for the known ones: a text over
-    ``{transactions}``, ``{receipts}`` and ``{profiles}`` with the parameter ``:load_date``.
+    ``sql`` defines further targets, or other rules for the known ones: an ``SqlTarget``,
+    or just its text over ``{transactions}``, ``{receipts}`` and ``{profiles}``.
     """
     if sql and target in sql:
-        rows = run_sql_transform(spark, vars(inputs), sql[target], {"load_date": load_date})
+        configured = SqlTarget(sql[target]) if isinstance(sql[target], str) else sql[target]
+        rows = configured.rows(spark, inputs, warehouse, load_date)
     elif target == REGIS_DIM:
         rows = regis_dim_rows(inputs.profiles, load_date)
     elif target == CHILD_DIM:
@@ -312,7 +334,7 @@ def run_mart_load(
     load_date: str,
     targets: Sequence[str] = TARGETS,
     allow_empty: bool = False,
-    sql: Mapping[str, str] | None = None,
+    sql: Mapping[str, str | SqlTarget] | None = None,
 ) -> DataFrame:
     """Build the targets in list order; report each warehouse table's row count afterwards."""
     for target in targets:
@@ -381,7 +403,7 @@ def backfill_fact(
     beside the table, and a run of the same name that was stopped goes on with
     the dates that are left. ``load_dates`` defaults to all dates of the transactions.
     """
-    days = load_dates or [r[0] for r in inputs.transactions.select("ins_dt").distinct().collect()]
+    days = load_dates if load_dates is not None else [r[0] for r in inputs.transactions.select("ins_dt").distinct().collect()]
     log = f"{path.rstrip('/')}_finished"
     if run and path_exists(spark, log):
         done = spark.read.parquet(log).where(F.col("run") == run)

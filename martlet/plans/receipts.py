@@ -103,7 +103,7 @@ def product_pairs(spark: SparkSession, data_dir: str, min_support: int = 2) -> D
     return counted.where(F.col("receipts") >= min_support)
 
 
-def approx_top_products(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_top_products(spark: SparkSession, data_dir: str, min_share: float = 0.0005) -> DataFrame:
     """Products with at least ``min_share`` of all listed items, with their counts.
 
     Counts are exact (a partially aggregated group-by), which is within any
@@ -261,7 +261,7 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 APPROX_TOP_PRODUCTS_SQL = f"""
 WITH e AS (SELECT unnest({_ITEMS}) AS product FROM receipts WHERE products IS NOT NULL),
 c AS (SELECT product, count(*) AS est_occurrences FROM e GROUP BY 1)
-SELECT * FROM c WHERE est_occurrences >= 0.01 * (SELECT sum(est_occurrences) FROM c)
+SELECT * FROM c WHERE est_occurrences >= 0.0005 * (SELECT sum(est_occurrences) FROM c)
 """
 
 RECEIPT_DUPLICATES_SQL = """

@@ -7,12 +7,14 @@ A data folder holds one Parquet table per feed, each carrying its load date in
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.session import scratch_path
+from martlet.sources.readers import read_jdbc_query
 from martlet.sources.writers import WarehouseTable
 
 TRANSACTIONS = "txn_sync"
@@ -45,3 +47,15 @@ class Warehouse:
 
     def table(self, name: str) -> WarehouseTable:
         return self.tables.get(name) or WarehouseTable(name=name, path=f"{self.root.rstrip('/')}/{name}")
+
+    def query(self, spark: SparkSession, sql: str) -> DataFrame:
+        """The result of ``sql``, which names warehouse tables in braces: ``SELECT * FROM {regis_dim}``.
+
+        If all of them lie in one database, it runs the query itself.
+        """
+        named = {name: self.table(name) for name in re.findall(r"\{(\w+)\}", sql)}
+        urls = {table.url for table in named.values()}
+        if len(urls) == 1 and None not in urls:
+            first = next(iter(named.values()))
+            return read_jdbc_query(spark, first.url, sql.format(**{name: table.name for name, table in named.items()}), first.options)
+        return spark.sql(sql, **{name: table.read(spark) for name, table in named.items()})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,10 +82,20 @@ def id_range_predicates(column: str, lower: int, upper: int, partitions: int) ->
     row exactly once whatever the real bounds are.
     """
     partitions = max(1, min(partitions, max(1, upper - lower + 1)))
-    if partitions == 1:
-        return ["1 = 1"]
     stride = (upper - lower + 1) / partitions
-    cuts = [lower + int(round(stride * i)) for i in range(1, partitions)]
+    return range_predicates(column, [lower + int(round(stride * i)) for i in range(1, partitions)])
+
+
+def balanced_cuts(ids: DataFrame, column: str, partitions: int) -> list[int]:
+    """Where to cut the ids so that each range holds about as many rows, however uneven the ids are."""
+    shares = [i / partitions for i in range(1, partitions)]
+    return sorted({int(cut) for cut in ids.approxQuantile(column, shares, 0.1 / partitions)}) if shares else []
+
+
+def range_predicates(column: str, cuts: Sequence[int]) -> list[str]:
+    """WHERE clauses of the ranges between ascending ``cuts``; together they hold every row exactly once."""
+    if not cuts:
+        return ["1 = 1"]
     preds = [f"{column} < {cuts[0]} OR {column} IS NULL"]
     for lo, hi in zip(cuts, cuts[1:]):
         preds.append(f"{column} >= {lo} AND {column} < {hi}")
@@ -104,9 +115,10 @@ def read_jdbc_table(
 ) -> DataFrame:
     """Read a whole database table, in parallel ranges of ``split_column``.
 
-    When no bounds are given they are looked up with one MIN/MAX query, so the
-    ranges follow the data instead of fixed guesses. Credentials and TLS
-    settings travel in ``options`` and are never logged.
+    When no bounds are given, a thousandth of the ids tells where to cut, so that
+    uneven ids give even ranges; a table too small for that is cut evenly between its
+    least and greatest id. Credentials and TLS settings travel in ``options`` and are
+    never logged.
     """
     opts = dict(options or {})
     reader = spark.read.format("jdbc").option("url", url).options(**opts)
@@ -124,6 +136,10 @@ def read_jdbc_table(
         if bounds is None or bounds["lo"] is None:
             return reader.option("dbtable", table).load()
         lower, upper = int(bounds["lo"]), int(bounds["hi"])
+        some = read_jdbc_query(spark, url, f"SELECT {split_column} AS id FROM {table} WHERE MOD({split_column}, 1000) = 0", opts)
+        cuts = balanced_cuts(some.select(F.col("id").cast("long")), "id", partitions)
+        if len(cuts) == partitions - 1:
+            return spark.read.jdbc(url, table, predicates=range_predicates(split_column, cuts), properties=opts)
     predicates = id_range_predicates(split_column, lower, upper, partitions)
     return spark.read.jdbc(url, table, predicates=predicates, properties=opts)
 
@@ -170,6 +186,13 @@ def read_delimited(
     return renamed.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
+def read_parquet_ranges(spark: SparkSession, path: str, split_column: str, partitions: int) -> DataFrame:
+    """Read a Parquet table in ranges of ``split_column`` with about equally many rows."""
+    rows = spark.read.parquet(path)
+    ranges = [rows.where(p) for p in range_predicates(split_column, balanced_cuts(rows, split_column, partitions))]
+    return reduce(DataFrame.unionAll, ranges)
+
+
 def read_json_documents(spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read JSON Lines; a given schema skips the inference pass over the text."""
     reader = spark.read
