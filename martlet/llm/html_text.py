@@ -4,7 +4,8 @@ The markup is read into a stack of open elements, which adds the end tags that
 HTML lets authors leave out. Elements that are never shown, or are hidden by
 attribute or inline style, give no text. Blocks stand on lines of their own,
 paragraphs and headings have blank lines around them, list items get a marker
-and an indent, and the cells of a table are padded to common column widths.
+and an indent, and the cells of a table are padded to common column widths. A table
+with a long cell serves the layout of its page; its cells are blocks of their own.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 CONTAINERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, **{t: {"table"} for t in ("tr", "td", "th", "thead", "tbody", "tfoot")}}
 HIDDEN_STYLE = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))")
 
+LONGEST_CELL = 60  # characters, in a table whose columns are aligned
+
 
 class _Page:
     """Lines under construction: of the page, or of one table cell."""
@@ -59,7 +62,7 @@ class _Renderer(HTMLParser):
         self.hidden = self.pre = 0
         self.lists: list[int | None] = []
         self.pages = [_Page()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[list[str]]]] = []
 
     def indent(self) -> str:
         return "  " * len(self.lists) if len(self.pages) == 1 else ""
@@ -130,7 +133,7 @@ class _Renderer(HTMLParser):
             self.pages.pop()
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(" ".join(x.strip() for x in page.lines if x))
+            self.tables[-1][-1].append([x.strip() for x in page.lines if x])
             return tag
         if tag in BLOCK:
             page.end_line(self.indent())
@@ -140,7 +143,14 @@ class _Renderer(HTMLParser):
         elif tag == "pre":
             self.pre -= 1
         elif tag == "table":
-            rows = [r for r in self.tables.pop() if any(r)]
+            table = self.tables.pop()
+            rows = [[" ".join(cell) for cell in row] for row in table if any(row)]
+            if any(len(cell) > LONGEST_CELL for row in rows for cell in row):
+                for line in (line for row in table for cell in row for line in cell):
+                    page.line = line
+                    page.end_line(self.indent())
+                page.gap = True
+                return tag
             width = [max(len(r[c]) for r in rows if c < len(r)) for c in range(max(map(len, rows), default=0))]
             page.gap = True
             for row in rows:

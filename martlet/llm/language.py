@@ -19,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.plans.tables import read_table
@@ -96,27 +96,26 @@ def _centroids(rows: np.ndarray, k: int, rng: np.random.Generator, rounds: int =
 def fit_languages(labelled: DataFrame, sample_rows: int = 2000, centroids: int = 4, slack: float = 0.5, seed: int = 0) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``.
 
-    About ``sample_rows`` rows are used, in equal parts for each language (all
-    of a language that has fewer), drawn by a hash of the text. Texts are
-    counted on the executors; only count vectors reach the driver. The least
-    accepted cosine is ``slack`` times the 1 % quantile of the sample's own.
+    At most ``sample_rows`` distinct texts are used (one for each language if there are
+    more languages), in equal parts for each language, or all of a language that has
+    fewer: those with the lowest hashes. Texts are counted on the executors; only count
+    vectors reach the driver. The least accepted cosine is ``slack`` times the 1 %
+    quantile of the sample's own.
     """
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
+    draws = rows.select("lang", F.xxhash64("text", F.lit(seed)).alias("draw")).distinct()
+    languages = draws.select("lang").distinct().count()
+    if not languages:
         return LanguageModel([], np.zeros((0, 1 << BITS)), np.ones(1 << BITS), 0.0)
-    each = max(1, sample_rows // len(sizes))
-    shares = labelled.sparkSession.createDataFrame([(k, min(1.0, each / n)) for k, n in sizes.items()], "lang string, share double")
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = draws.withColumn("place", place).where(F.col("place") <= max(1, sample_rows // languages)).drop("place")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"lang": b["lang"], "counts": [count_ngrams(t).tobytes() for t in b["text"]]})
 
-    drawn = rows.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("text", "lang")
-    sample = drawn.mapInPandas(counted, "lang string, counts binary").orderBy("lang", "counts").toPandas()
-    if sample.empty:
-        sample = rows.limit(each).mapInPandas(counted, "lang string, counts binary").toPandas()
+    drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(seed))).join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    sample = drawn.select("text", "lang").mapInPandas(counted, "lang string, counts binary").orderBy("lang", "counts").toPandas()
     counts = np.stack([np.frombuffer(c, dtype=np.float32) for c in sample["counts"]])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     rows_ = _unit(np.log1p(counts) * idf)

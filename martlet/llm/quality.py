@@ -4,8 +4,9 @@ Base rules count words, symbols, repeated lines and repeated three-word
 windows of each text. The line rule then looks across documents: each
 normalised line is hashed, and the distinct documents of a host that hold it
 are counted. Lines in too many of them are boilerplate (menus, banners,
-footers) and are taken out of the text. A document that has hardly any text
-left is rejected.
+footers) and are taken out of the text. How many are too many grows with the
+host, and lines of a few words, such as headings or the closing line of a
+function, always stay. A document that has hardly any text left is rejected.
 
 Copies must not look like boilerplate, or a popular text would vanish with all
 its copies. Equal texts therefore count as one document, and so does a group
@@ -96,6 +97,12 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def _long_lines(text: Column, words: int) -> Column:
+    """Lines of at least ``words`` words."""
+    word, blank = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]+"
+    return F.filter(F.split(text, "\n"), lambda x: x.rlike(f"(?:{word}{blank}){{{words - 1}}}{word}"))
+
+
 def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the base counts of each text."""
     value = F.coalesce(F.col(text), F.lit(""))
@@ -118,16 +125,22 @@ def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def _boilerplate(texts: DataFrame, min_line_docs: int, copy_share: float, sample: int) -> DataFrame:
+def _boilerplate(texts: DataFrame, min_line_docs: int, min_line_share: float, min_line_words: int, copy_share: float, sample: int) -> DataFrame:
     """The boilerplate lines of each text: ``_host``, ``_fp`` and the array ``_gone`` of line hashes."""
     windows = F.sort_array(F.array_distinct(_let(split_words(F.col("text")), _windows)))
     slim = (
         texts.where(F.col("text").isNotNull())
-        .select("_host", "_fp", F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("_lines"), F.slice(windows, 1, sample).alias("_sample"))
+        .select("_host", "_fp", F.array_distinct(F.transform(_long_lines(F.col("text"), min_line_words), _line_hash)).alias("_lines"), F.slice(windows, 1, sample).alias("_sample"))
         .dropDuplicates(["_host", "_fp"]).checkpoint()
     )
+    limits = F.broadcast(
+        slim.groupBy("_host").agg(F.count(F.lit(1)).alias("_n")).where(min_line_share * F.col("_n") > min_line_docs)
+        .select("_host", (min_line_share * F.col("_n")).alias("_limit")).checkpoint()
+    )
+    limit = F.coalesce("_limit", F.lit(float(min_line_docs)))
     held = slim.select("_host", "_fp", F.explode("_lines").alias("_hash"))
-    often = held.groupBy("_host", "_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_line_docs).select("_host", "_hash")
+    often = held.groupBy("_host", "_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_line_docs)
+    often = often.join(limits, "_host", "left").where(F.col("_n") >= limit).select("_host", "_hash")
     # only texts with a line that may be boilerplate are looked through for near copies
     held = held.join(often, ["_host", "_hash"]).checkpoint()
     holders = held.select("_host", "_fp").distinct()
@@ -140,7 +153,7 @@ def _boilerplate(texts: DataFrame, min_line_docs: int, copy_share: float, sample
     weight = F.lit(1.0) / F.coalesce("_copies", F.lit(1))
     common = (
         held.join(copies, ["_host", "_fp"], "left").groupBy("_host", "_hash").agg(F.sum(weight).alias("_docs"))
-        .where(F.round("_docs", 6) >= min_line_docs).select("_host", "_hash").checkpoint()
+        .join(limits, "_host", "left").where(F.round("_docs", 6) >= limit).select("_host", "_hash").checkpoint()
     )
     return held.join(common, ["_host", "_hash"]).groupBy("_host", "_fp").agg(F.collect_list("_hash").alias("_gone")).checkpoint()
 
@@ -151,16 +164,19 @@ def _judged(
     min_words: int = 50,
     max_repeat_pct: int = 50,
     min_line_docs: int = 20,
+    min_line_share: float = 0.01,
+    min_line_words: int = 5,
     min_left: float = 0.2,
     copy_share: float = 0.75,
     sample: int = 64,
-    max_broadcast: int = 500_000,
+    max_broadcast: int = 4_000_000,
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and the counts and the verdict in the struct ``_verdict``."""
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.withColumns({"_host": F.xxhash64(host), "_fp": F.xxhash64("text")})
-    gone = _boilerplate(marked.select("_host", "_fp", "text"), min_line_docs, copy_share, sample)
-    gone = F.broadcast(gone) if gone.count() <= max_broadcast else gone
+    gone = _boilerplate(marked.select("_host", "_fp", "text"), min_line_docs, min_line_share, min_line_words, copy_share, sample)
+    size = gone.agg(F.sum(F.size("_gone") + 2)).first()[0] or 0  # numbers of 8 bytes
+    gone = F.broadcast(gone) if size <= max_broadcast else gone
 
     def split_off(lines: Column) -> Column:
         taken = F.filter(lines, lambda x: x["gone"])
@@ -191,8 +207,9 @@ def judge_documents(docs: DataFrame, keys: list[str], host: str = "source", **ru
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_pct`` percent of them in repeated three-word windows. A line is
-    boilerplate of its host if at least ``min_line_docs`` distinct documents of
-    the host hold it; texts that share ``copy_share`` of their windows are near
+    boilerplate of its host if it has ``min_line_words`` words or more and at least
+    ``min_line_docs`` distinct documents of the host hold it, and ``min_line_share``
+    of all its distinct documents; texts that share ``copy_share`` of their windows are near
     copies and count once. ``text`` comes without such lines, and
     ``boilerplate_chars`` counts their characters. ``kept`` is false if the base
     rules fail or less than ``min_left`` of the characters remain. The counts are

@@ -7,7 +7,7 @@ fewer vectors form coarser layers above. A query walks down the layers and then
 keeps a beam of the best vectors; the beam widens until it reaches below the
 threshold. All vectors of a label query all of its graphs, in blocks. Each
 block audits some of its queries against a full comparison and widens its beams
-until recall is high enough. Links are verified by cosine in double precision,
+until recall is high enough; if no beam reaches that, it is compared in full. Links are verified by cosine in double precision,
 and connected components are formed over them.
 """
 
@@ -114,8 +114,10 @@ def _links(graph: SmallWorld, stored: np.ndarray, queries: np.ndarray, cosine: f
     while True:
         audit = [graph.within(queries[i].astype(np.float32), low, beam) for i in sample]
         hit = sum(int(t[a].sum()) for t, a in zip(true, audit))
-        if hit >= recall * true.sum() or beam >= len(stored):
+        if hit >= recall * true.sum():
             break
+        if beam >= len(stored):  # the graph does not reach all vectors: compare the block with each of them
+            return [np.flatnonzero(stored @ q >= cosine) for q in queries]
         beam *= 2
     found = [graph.within(q.astype(np.float32), low, beam) for q in queries]
     return [a[stored[a] @ q >= cosine] for a, q in zip(found, queries)]

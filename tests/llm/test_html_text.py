@@ -28,3 +28,11 @@ def test_broken_and_odd_pages_do_not_fail(spark):
     pages = spark.createDataFrame([(1, None, "a"), (1, "", "b"), (2, "<p>x", "c"), (2, "<p>x", "c")], "page_id long, html string, text string")
     assert sorted(tuple(r) for r in extract_text(pages).collect()) == [(1, ""), (1, ""), (2, "x"), (2, "x")]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_tables_for_layout_do_not_blow_up():
+    # made-up pages: one long cell above many short ones, and a page laid out by a table
+    page = "<table><tr><td>" + "long " * 4000 + "<tr><td>a<td>b" * 4000 + "</table>"
+    text = render(page)
+    assert len(text) < len(page) and text.count("a\nb") == 4000
+    assert render("<table><tr><td>Menu<td><p>" + "word " * 20 + "<p>Next</table>end") == "Menu\n" + "word " * 19 + "word\nNext\n\nend"

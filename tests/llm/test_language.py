@@ -33,3 +33,17 @@ def test_odd_rows(spark):
     nothing = language.fit_languages(docs.limit(0).withColumnRenamed("score", "lang"))
     assert {r.lang_pred for r in language.with_language(docs, nothing).collect()} == {"und"}
     assert language.with_language(docs.limit(0), model).count() == 0
+
+
+def test_a_language_of_one_repeated_text_is_learned(spark, monkeypatch):
+    # made-up corpus: thousands of copies of one English text beside many German ones
+    german = "der Hund und die Katze gehen in den Wald und sehen einen Vogel"
+    rows = [("the dog and the cat walk into the wood", "en")] * 4000 + [(f"{german} {chr(97 + i % 26)}{chr(97 + i // 26)}", "de") for i in range(500)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    sent = []
+    real = type(docs).toPandas
+    monkeypatch.setattr(type(docs), "toPandas", lambda df: sent.append(real(df)) or sent[-1])
+    for seed in (0, 23):
+        model = language.fit_languages(docs, sample_rows=100, seed=seed)
+        assert set(model.languages) == {"de", "en"} and model.predict(["the cat and the dog"])[0] == ["en"]
+    assert [len(s) for s in sent] == [51, 51]

@@ -88,3 +88,15 @@ def test_boilerplate_is_taken_out_of_the_text(spark):
         out = quality.judge_documents(docs, ["doc_id"], max_broadcast=limit)
         assert [r.text for r in out.orderBy("doc_id").collect()] == clean
     assert [r.text for r in quality.keep_good_documents(docs).orderBy("doc_id").collect()] == clean[:30]
+
+
+def test_source_code_stays_whole_and_the_limit_grows_with_the_host(spark):
+    # made-up host of source files that share short lines, and one whose common line stands in half a percent of its texts
+    code = [f"import os\n\ndef f{letters(i)}(x):\n    {prose(i, 60)}\n    if x is None:\n        return None\n    return x" for i in range(40)]
+    out = judged(spark, code)
+    assert [out[i].text for i in range(40)] == code and all(out[i].kept for i in range(40))
+    line = prose("line", 8)
+    rows = [(i, f"{prose(i, 55)}\n{line}" if i < 25 else prose(i, 2), "h") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for share, cut in ((0.01, 0), (0.001, 25)):
+        assert quality.judge_documents(docs, ["doc_id"], min_line_share=share).where("boilerplate_chars > 0").count() == cut

@@ -34,3 +34,12 @@ def test_recall_in_a_large_group():
     found = vector_links._links(graph, unit, unit[::7], 0.98, 0.99)
     true = unit[::7] @ unit.T >= 0.98
     assert sum(map(len, found)) >= 0.98 * true.sum() and all(t[f].all() for t, f in zip(true, found))
+
+
+def test_a_graph_that_misses_vectors_is_not_trusted():
+    rng = np.random.default_rng(2)
+    unit = vector_links._unit(rng.normal(size=32) + rng.normal(scale=0.02, size=(90, 32)))
+    graph = vector_links.SmallWorld(unit)
+    graph.layers = [{i: np.zeros(0, dtype=np.int64) for i in range(90)}]  # no vector is tied to another
+    found = vector_links._links(graph, unit, unit[:20], 0.98, 0.99)
+    assert sum(map(len, found)) == (unit[:20] @ unit.T >= 0.98).sum() > 20
