@@ -15,7 +15,7 @@ from martlet.llm.language import fit_languages, with_language
 from martlet.llm.line_dedup import remove_repeated_lines
 from martlet.llm.ngram_join import drop_similar_documents
 from martlet.llm.packing import pack_documents
-from martlet.llm.quality import keep_good_documents
+from martlet.llm.quality import keep_good_documents, split_words
 from martlet.plans.tables import read_table
 from martlet.session import scratch_path
 
@@ -36,8 +36,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that repeat earlier ones; a document with no words left goes."""
-    return with_length(remove_repeated_lines(docs).where(F.col("text").rlike(r"\S")), docs)
+    """Take out lines that repeat earlier ones; a document that is left with fewer than 50 words goes."""
+    return with_length(remove_repeated_lines(docs).where(F.size(split_words(F.col("text"))) >= 50), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """Tokenise the documents and pack them into sequences of 2048 tokens; each piece comes with its token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
