@@ -133,6 +133,11 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
     repeat an id are copies of each other like any others. In a group whose ids
     are all null, all rows are kept.
     """
+    return _grouped(docs, n, similarity, recall).drop("digest")
+
+
+def _grouped(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """The result of ``similar_documents`` with ``digest``, a hash of each row's text."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     bands, rows = choose_bands(similarity, recall)
@@ -141,10 +146,10 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
         for batch in batches:
             words = [(t or "").lower().split() for t in batch["text"]]
             keys = [band_keys(ngram_set(w, n), bands, rows).tobytes() if w else None for w in words]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "node": [_node(w) for w in words], "bands": keys})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"], "node": [_node(w) for w in words], "bands": keys})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = texts.mapInPandas(sketch, "doc_id long, node long, bands binary").checkpoint()
+    sketches = texts.withColumn("digest", F.xxhash64("text")).mapInPandas(sketch, "doc_id long, digest long, node long, bands binary").checkpoint()
     worded = sketches.where(F.col("bands").isNotNull())
     classes = worded.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
 
@@ -206,16 +211,20 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
     out = sketches.withColumn("node", F.when(F.col("bands").isNotNull(), F.col("node"))).join(verdicts, "node", "left")
     return out.select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("group_id", "doc_id").alias("group_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce(F.col("doc_id") == F.col("group_id"), F.col("group_id").isNull()).alias("kept"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce(F.col("doc_id") == F.col("group_id"), F.col("group_id").isNull()).alias("kept"), "digest",
     )
 
 
 def drop_similar_documents(docs: DataFrame, **options) -> DataFrame:
-    """Keep one document of each group of similar ones, with all its columns; rows repeating an id are reduced to one."""
-    found = similar_documents(docs, **options)
-    gone = found.where(~F.col("kept")).select("doc_id").distinct().checkpoint()
-    repeated = docs.where(F.col("doc_id").isNotNull()).join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return repeated.unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep one document of each group of similar ones, with all its columns.
+
+    Rows that repeat an id and its text are reduced to one. An id that stands for
+    different texts loses only those that are like another document's.
+    """
+    gone = _grouped(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_gone")).distinct().checkpoint()
+    rows = docs.where(F.col("doc_id").isNotNull()).withColumn("_digest", F.xxhash64("text"))
+    left = rows.join(gone, (F.col("doc_id") == F.col("_id")) & (F.col("_digest") == F.col("_gone")), "left_anti")
+    return left.dropDuplicates(["doc_id", "_digest"]).drop("_digest").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,12 @@ def test_repeated_and_null_ids(spark):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
     kept = ngram_join.drop_similar_documents(spark.createDataFrame(rows[:3], "doc_id long, text string"))
     assert [tuple(r) for r in kept.collect()] == [(1, text)]
+
+
+def test_an_id_with_two_texts_loses_only_the_copy(spark):
+    # made-up rows: id 2 stands for a near copy of document 1 and for a text of its own
+    words = [f"w{i}" for i in range(80)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (2, "quite another text with words of its own"), (3, "a b c"), (3, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "5 as digest")
+    left = ngram_join.drop_similar_documents(docs)
+    assert left.columns == docs.columns and sorted((r[0], r[1]) for r in left.collect()) == [rows[0], rows[2], rows[3]]
