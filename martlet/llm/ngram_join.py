@@ -28,6 +28,7 @@ from martlet.plans.tables import read_table
 from martlet.session import ensure_checkpoint_dir
 
 BLOCK = 256
+SENT_BYTES = 8 << 20  # of n-grams that a task holds before it passes them on
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -176,15 +177,20 @@ def _grouped(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float
     wanted = tiles.join(classes, "node").withColumn("key", F.coalesce("class_id", F.lit(-1)))
 
     def attach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["tile", "band", "side", "apart", "node", "copies", "bands", "grams"]
         for batch in batches:
-            out = []
+            out, size = [], 0
             for text, node, copies, at in zip(batch["text"], batch["node"], batch["copies"], batch["tiles"]):
                 words = (text or "").lower().split()
                 if _node(words) == node:  # an id may stand for several texts
                     grams = ngram_set(words, n)
-                    keys = band_keys(grams, bands, rows).tobytes()
-                    out += [(t["tile"], t["band"], t["side"], t["apart"], node, copies, keys, grams.tobytes()) for t in at]
-            yield pd.DataFrame(out, columns=["tile", "band", "side", "apart", "node", "copies", "bands", "grams"])
+                    keys, packed = band_keys(grams, bands, rows).tobytes(), grams.tobytes()
+                    out += [(t["tile"], t["band"], t["side"], t["apart"], node, copies, keys, packed) for t in at]
+                    size += len(packed) * len(at)
+                if size > SENT_BYTES:  # a text with many like ones goes to many tiles
+                    yield pd.DataFrame(out, columns=columns)
+                    out, size = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     fields = "tile long, band int, side int, apart boolean, node long, copies long, bands binary, grams binary"
     held = texts.withColumn("key", F.coalesce("doc_id", F.lit(-1))).join(wanted, "key").select("text", "node", "copies", "tiles")
