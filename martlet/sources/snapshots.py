@@ -43,9 +43,12 @@ class Snapshots:
             return {}
         return json.loads(read_text_file(spark, f"{self._log}/{number or made[-1]:012d}.json"))
 
-    def switch(self, spark: SparkSession, folders: Mapping[str, str]) -> int:
-        """Make ``folders`` the table's content. Fails if another writer made a snapshot meanwhile."""
-        number = (self.numbers(spark) or [0])[-1] + 1
+    def switch(self, spark: SparkSession, folders: Mapping[str, str], after: int | None = None) -> int:
+        """Make ``folders`` the table's content. Fails if another writer made a snapshot meanwhile.
+
+        ``after`` is the snapshot that ``folders`` were made from (0 if there was none), by default the newest.
+        """
+        number = ((self.numbers(spark) or [0])[-1] if after is None else after) + 1
         add_text_file(spark, f"{self._log}/{number:012d}.json", json.dumps(dict(folders)))
         return number
 
