@@ -188,7 +188,8 @@ def attach_consumers(pairs: DataFrame, regis_dim: DataFrame, match_date: bool) -
     return joined.unionByName(keyless)
 
 
-def fact_columns(enriched: DataFrame, with_key: bool = True) -> DataFrame:
+def fact_columns(enriched: DataFrame, with_key: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+    """The fact's columns, and those of ``extra`` unchanged."""
     ts = F.col("activity_timestamp")
     cols = [
         F.col("app_transaction_id").cast("string").alias("txn_id"),
@@ -214,6 +215,7 @@ def fact_columns(enriched: DataFrame, with_key: bool = True) -> DataFrame:
         F.col("receipt_status").alias("rtl_txn_ext_char_4"),
         lenient_bigint("msg_code").alias("rtl_txn_ext_char_5"),
         F.col("ins_dt").alias("ins_ts"),
+        *extra,
     ]
     if with_key:
         return enriched.select(surrogate_key().alias("rtl_txn_key"), *cols)
@@ -450,11 +452,16 @@ FROM (SELECT DISTINCT regis_cnsm_id, regis_cty_code, child_id, child_nb, child_g
 """
 
 
-def _fact_sql(date_filter: str, dim_date_join: str, receipt_join: str = "TRUE") -> str:
+REGISTRATIONS_SQL = f"""
+SELECT DISTINCT regis_cnsm_id AS cnsm_id, {_CTY} AS cty_code, {_RID} AS regis_id, regis_date,
+       regis_lty_id AS lty_id, regis_channel, regis_gender, regis_city, ins_dt FROM profiles
+"""
+
+
+def fact_sql(date_filter: str, dim_date_join: str, receipt_join: str = "TRUE", dim: str = REGISTRATIONS_SQL) -> str:
     return f"""
 WITH rec AS (SELECT *, {lenient_int_sql('sblp_transaction_id', 'BIGINT')} AS rk FROM receipts),
-dim AS (SELECT DISTINCT regis_cnsm_id AS cnsm_id, {_CTY} AS cty_code, {_RID} AS regis_id, regis_date,
-               regis_lty_id AS lty_id, regis_channel, regis_gender, regis_city, ins_dt FROM profiles),
+dim AS ({dim}),
 pairs AS (
   SELECT t.*, r.loyalty_id, r.products, r.base_point_value, r.mobile_uid, r.mobile_os, r.receipt_status,
          r.msg_code
@@ -475,9 +482,9 @@ FROM pairs p LEFT JOIN dim d ON d.lty_id = p.loyalty_id AND {dim_date_join}
 """
 
 
-RETAIL_TXN_FACT_SQL = _fact_sql(f"t.ins_dt = DATE '{DEFAULT_LOAD_DATE}'", f"d.ins_dt = DATE '{DEFAULT_LOAD_DATE}'")
-FACT_BACKFILL_SQL = _fact_sql("TRUE", "d.ins_dt = p.ins_dt")
-FACT_AS_FIRST_BUILT_SQL = _fact_sql("TRUE", "d.ins_dt = p.ins_dt", "r.ins_dt <= t.ins_dt")
+RETAIL_TXN_FACT_SQL = fact_sql(f"t.ins_dt = DATE '{DEFAULT_LOAD_DATE}'", f"d.ins_dt = DATE '{DEFAULT_LOAD_DATE}'")
+FACT_BACKFILL_SQL = fact_sql("TRUE", "d.ins_dt = p.ins_dt")
+FACT_AS_FIRST_BUILT_SQL = fact_sql("TRUE", "d.ins_dt = p.ins_dt", "r.ins_dt <= t.ins_dt")
 
 MART_LOAD_SQL = f"""
 SELECT 'regis_dim' AS target, (SELECT count(*) FROM ({REGIS_DIM_SQL})) AS rows

@@ -155,11 +155,12 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, options: Mapping[
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
-    columns: Sequence[str],
+    columns: Sequence[str] | None,
     delimiter: str = "|",
 ) -> DataFrame:
     """Read delimited text with a header; every column is text, matched by name.
 
+    Without ``columns`` all columns of the header are read, named in lower case.
     Header names are compared case-insensitively and surrounding spaces are
     ignored. A field wrapped in double quotes keeps any delimiter inside it,
     and ``""`` inside such a field stands for one quote. Missing columns or an
@@ -179,6 +180,7 @@ def read_delimited(
         .csv(path)
     )
     names = [c.strip().lower() for c in raw.columns]
+    columns = names if columns is None else columns
     missing = [c for c in columns if c not in names]
     if missing:
         raise EmptyInputError(f"delimited input lacks columns {missing} (header {raw.columns})")

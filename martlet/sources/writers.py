@@ -129,6 +129,18 @@ def publish_table(df: DataFrame, table: WarehouseTable, allow_empty: bool = Fals
             remove_own_path(spark, incoming)
 
 
+def replace_parts(rows: DataFrame, column: str, table: WarehouseTable, kept: Mapping[str, str]) -> None:
+    """Let a table consist of ``rows``, one part for each value of ``column``, and of its earlier parts in ``kept``."""
+    spark, target = rows.sparkSession, table.snapshots.new_folder()
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(target)
+    written = {name.partition("=")[2]: f"{target}/{name}" for name in list_dir_names(spark, target) if name.startswith(f"{column}=")}
+    folders = dict(kept) | written
+    if not folders:  # a table without rows still has columns
+        rows.drop(column).limit(0).write.parquet(f"{target}/none")
+        folders = {WHOLE: f"{target}/none"}
+    table.snapshots.switch(spark, folders)
+
+
 WHOLE = "whole"  # the part of a table that was not written in buckets
 
 
@@ -164,12 +176,6 @@ def merge_feed(feed: DataFrame, table: WarehouseTable | None, load_date: str | N
     touched = {str(r[0]) for r in rows.select(how.feed_bucket()).distinct().collect()} | {WHOLE}
     old = [folder for bucket, folder in present.items() if bucket in touched]
     merged = how.merge(spark.read.parquet(*old), rows) if old else how.build(rows)
-    target = table.snapshots.new_folder()
-    merged.withColumn("bucket", how.table_bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
-    written = {name.partition("=")[2]: f"{target}/{name}" for name in list_dir_names(spark, target) if name.startswith("bucket=")}
-    folders = {b: f for b, f in present.items() if b not in touched} | written
-    if not folders:  # a table without rows still has columns
-        merged.limit(0).write.parquet(f"{target}/none")
-        folders = {WHOLE: f"{target}/none"}
-    table.snapshots.switch(spark, folders)
+    kept = {b: f for b, f in present.items() if b not in touched}
+    replace_parts(merged.withColumn("bucket", how.table_bucket()), "bucket", table, kept)
     return table.read(spark)
