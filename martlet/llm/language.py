@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.plans.tables import read_table
+from martlet.session import ensure_checkpoint_dir
 
 BITS = 12
 UNKNOWN = "und"
@@ -103,12 +104,18 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000, centroids: int =
     quantile of the sample's own.
     """
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draws = rows.select("lang", F.xxhash64("text", F.lit(seed)).alias("draw")).distinct()
-    languages = draws.select("lang").distinct().count()
+    ensure_checkpoint_dir(labelled.sparkSession)
+    draws = rows.select("lang", F.xxhash64("text", F.lit(seed)).alias("draw")).distinct().checkpoint()
+    sizes = draws.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    languages = sizes.count()
     if not languages:
         return LanguageModel([], np.zeros((0, 1 << BITS)), np.ones(1 << BITS), 0.0)
+    share = max(1, sample_rows // languages)
+    # hashes are spread evenly, so about 2 * share + 50 of a language lie below this bound, however many texts it has;
+    # the sizes have a row for each language, no more than the sample itself
+    low = draws.join(F.broadcast(sizes), "lang").where((F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * share + 50)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = draws.withColumn("place", place).where(F.col("place") <= max(1, sample_rows // languages)).drop("place")
+    chosen = low.withColumn("place", place).where(F.col("place") <= share).select("lang", "draw")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
