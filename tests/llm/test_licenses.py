@@ -1,3 +1,5 @@
+import textwrap
+
 from martlet.llm import licenses
 
 
@@ -45,3 +47,26 @@ def test_line_breaks_and_hyphens_inside_a_notice(spark):
     notice = "This is free and unencumbered software released into the public{}domain."
     docs = spark.createDataFrame([(i, notice.format(x)) for i, x in enumerate([" ", "\n", "-", "  "])], "doc_id long, text string")
     assert licenses.scan_licenses(docs, licenses.known_licenses(spark)).where("whole_document").count() == 4
+
+
+def test_finds_licences_inside_other_texts(spark):
+    known = licenses.known_licenses(spark)
+    texts = [(r.license_id, r.text) for r in known.collect()]
+    mit = next(t for i, t in texts if i == "MIT" and len(t) > 200)
+    gpl = max((t for i, t in texts if i == "GPL-3.0"), key=len)
+    rewrapped = "\n\n".join(p if "(C)" in p else textwrap.fill(p, 50) for p in gpl.split("\n\n"))
+    comment = "\n".join(f" * {line}" for line in mit.split("\n"))
+    # made-up files: terms behind a copyright statement, a licence in a source file and amid prose, other line breaks, a licence cut short
+    rows = [
+        (1, "Copyright 2019 A. Nobody. Licensed under the Apache License, Version 2.0."),
+        (2, f"#!/bin/sh\n/*\n * Copyright (c) 2020 A. Nobody\n{comment}\n */\nint main;\n"),
+        (3, f"The terms are: {mit} That is all.\n\nreleased under the MIT License\n"),
+        (4, rewrapped),
+        (5, " ".join(mit.split()[:-1])),
+        (6, f"{mit}\n{mit}"),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).fillna(-1, ["line_no"])
+    second = mit.count("\n") + 1
+    assert sorted((r.doc_id, r.license_id, r.line_no) for r in found.collect()) == [
+        (1, "Apache-2.0", -1), (2, "MIT", 3), (3, "MIT", 0), (3, "MIT", 2 + mit.count("\n")), (4, "GPL-3.0", -1), (6, "MIT", 0), (6, "MIT", second),
+    ]
