@@ -5,10 +5,12 @@ label is cut into shards of bounded size, and each shard gets a hierarchical
 navigable small-world graph: every vector is tied to a few near ones, and ever
 fewer vectors form coarser layers above. A query walks down the layers and then
 keeps a beam of the best vectors; the beam widens until it reaches below the
-threshold. All vectors of a label query all of its graphs, in blocks. Each
-block audits some of its queries against a full comparison and widens its beams
-until recall is high enough; if no beam reaches that, it is compared in full. Links are verified by cosine in double precision,
-and connected components are formed over them.
+threshold. All vectors of a label query all of its graphs, in blocks large
+enough that graphs are sent to few of them. Each block audits some of its
+queries, and some vectors made to lie just within the threshold of a stored one,
+against a full comparison. It widens its beams until recall is high enough; if no
+beam reaches that, it is compared in full. Links are verified by cosine in double
+precision, and connected components are formed over them.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from martlet.operators.components import connected_components
 from martlet.plans.tables import read_table
 from martlet.session import ensure_checkpoint_dir
 
-SHARD, QUERY_BLOCK = 16_384, 512
+SHARD, QUERY_BLOCK = 16_384, 2048
 TIES, BUILD_BEAM = 12, 32
 
 
@@ -107,12 +109,23 @@ def _unit(raw: np.ndarray) -> np.ndarray:
     return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
+def near_vectors(stored: np.ndarray, cosine: float, most: int) -> np.ndarray:
+    """Unit vectors just within ``cosine`` of up to ``most`` stored ones, in random directions."""
+    picked = stored[np.linspace(0, len(stored) - 1, min(most, len(stored))).astype(int)]
+    aside = np.random.default_rng(3).normal(size=picked.shape)
+    aside -= (aside * picked).sum(axis=1, keepdims=True) * picked
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    near = cosine + 0.05 * (1 - cosine)
+    return np.where(length > 1e-9, near * picked + np.sqrt(1 - near**2) * aside / np.maximum(length, 1e-9), picked)
+
+
 def _links(graph: SmallWorld, stored: np.ndarray, queries: np.ndarray, cosine: float, recall: float, audits: int = 16) -> list[np.ndarray]:
     """Vectors of the graph linked to each query, verified in double precision."""
     low, beam, sample = cosine - 1e-5, 32, np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int)
-    true = queries[sample] @ stored.T >= cosine
+    audited = np.concatenate([queries[sample], near_vectors(stored, cosine, audits)])
+    true = audited @ stored.T >= cosine
     while True:
-        audit = [graph.within(queries[i].astype(np.float32), low, beam) for i in sample]
+        audit = [graph.within(q.astype(np.float32), low, beam) for q in audited]
         hit = sum(int(t[a].sum()) for t, a in zip(true, audit))
         if hit >= recall * true.sum():
             break

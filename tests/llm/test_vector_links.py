@@ -43,3 +43,16 @@ def test_a_graph_that_misses_vectors_is_not_trusted():
     graph.layers = [{i: np.zeros(0, dtype=np.int64) for i in range(90)}]  # no vector is tied to another
     found = vector_links._links(graph, unit, unit[:20], 0.98, 0.99)
     assert sum(map(len, found)) == (unit[:20] @ unit.T >= 0.98).sum() > 20
+
+
+def test_audit_notices_lost_vectors_without_any_links():
+    rng = np.random.default_rng(5)
+    unit = vector_links._unit(rng.normal(size=(400, 32)))  # no two are alike
+    near = vector_links.near_vectors(unit, 0.98, 16)
+    assert ((near @ unit.T >= 0.98).sum(axis=1) == 1).all() and np.allclose(np.linalg.norm(near, axis=1), 1)
+    graph = vector_links.SmallWorld(unit)
+    graph.layers = [{i: np.zeros(0, dtype=np.int64) for i in range(400)}]
+    asked = vector_links._unit(rng.normal(size=(40, 32)))
+    asked[7] = vector_links._unit(unit[200:201] + 1e-3)[0]
+    assert [len(f) for f in vector_links._links(graph, unit, asked, 0.98, 0.99)] == [int(i == 7) for i in range(40)]
+    assert len(vector_links.near_vectors(np.ones((3, 1)), 0.98, 16)) == 3
