@@ -2,7 +2,9 @@
 
 Links are built as stars (every member of a shared group points to the
 group's smallest consumer) instead of all pairs, so a card or device shared
-by thousands of consumers adds as many edges as it has consumers.
+by thousands of consumers adds as many edges as it has consumers. Group totals
+are checkpointed before they are joined to their members: Spark splits a very
+large group over several tasks only if both sides are read from tables.
 """
 
 from __future__ import annotations
@@ -14,14 +16,15 @@ from martlet.functions import phone_key
 from martlet.operators.components import connected_components
 from martlet.plans.profiles import flat_addresses
 from martlet.plans.tables import ADDRESS_DOCS, PROFILES, RECEIPTS, read_table
+from martlet.session import ensure_checkpoint_dir
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges from every node of a group to the group's smallest node."""
     pairs = members.select(F.col(group).alias("_g"), F.col(node).alias("u")).where(
         F.col("_g").isNotNull() & F.col("u").isNotNull()
-    ).distinct()
-    hub = pairs.groupBy("_g").agg(F.min("u").alias("v"))
+    ).distinct().checkpoint()
+    hub = pairs.groupBy("_g").agg(F.min("u").alias("v")).checkpoint()
     return pairs.join(hub, "_g").where(F.col("u") != F.col("v")).select("u", "v")
 
 
@@ -43,8 +46,9 @@ def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = read_table(spark, data_dir, PROFILES)
     docs = read_table(spark, data_dir, ADDRESS_DOCS)
     receipts = read_table(spark, data_dir, RECEIPTS)
+    ensure_checkpoint_dir(spark)
     labels = connected_components(household_edges(profiles, docs, receipts))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "component").select(
         F.col("node").alias("consumer_id"), F.col("component").alias("component_id"), "size"
     )
