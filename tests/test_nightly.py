@@ -66,6 +66,14 @@ def test_late_receipts_withdraw_rows_and_others_keep_their_keys(spark, tmp_root,
     assert report == [(d[0], 3, 2, 1, 1, d[2]), (d[1], 1, 1, 0, 1, d[2])]
 
 
+def test_a_night_reads_its_own_rows_and_the_earlier_receipts_of_its_transactions(spark, tmp_root):
+    d, inputs = made_up_feeds(spark)
+    known = nightly.split_by_night(spark, inputs, d, f"{tmp_root}/split")
+    slips = [rows(known(day).receipts.select("sblp_transaction_id", "ins_dt")) for day in d]
+    assert slips == [[("1", d[0]), ("3", d[0])], [("3", d[0])], [(" 2.0", d[2])], [("x", d[3])]]
+    assert [known(day).transactions.count() for day in d] == [3, 2, 0, 0]
+
+
 def staged(spark, root):
     """Consumers C1 and C2 with a row in each feed; C1 also lent its card to a transaction of C2."""
     a, b = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
