@@ -6,6 +6,7 @@ The streaming tests write small made-up extracts; the rest uses the odd tables.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +121,20 @@ def test_dedupe_stream_keeps_new_rows_of_earlier_dates(spark, tmp_root):
     assert sorted(r[0] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("job", [jobs.dedupe_transaction_stream])
+def test_stream_state_is_not_split_like_a_large_shuffle(spark, tmp_root, job):
+    arrive(spark, f"{tmp_root}/src", [txn(1, D1), txn(2, D1)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        job(spark, f"{tmp_root}/src", f"{tmp_root}/out", f"{tmp_root}/progress")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(f"{tmp_root}/progress/state/0") if name.isdigit()]
+    assert 0 < len(parts) <= max(jobs.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
 def test_member_totals_follow_a_transaction_that_moves(spark, tmp_root):
     src, out, progress = f"{tmp_root}/src", f"{tmp_root}/out", f"{tmp_root}/progress"
     late = NOON + dt.timedelta(hours=5)
