@@ -121,7 +121,7 @@ def test_dedupe_stream_keeps_new_rows_of_earlier_dates(spark, tmp_root):
     assert sorted(r[0] for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("job", [jobs.dedupe_transaction_stream])
+@pytest.mark.parametrize("job", [jobs.dedupe_transaction_stream, jobs.hourly_points_stream])
 def test_stream_state_is_not_split_like_a_large_shuffle(spark, tmp_root, job):
     arrive(spark, f"{tmp_root}/src", [txn(1, D1), txn(2, D1)])
     before = spark.conf.get("spark.sql.shuffle.partitions")
