@@ -13,6 +13,7 @@ in slices of bounded size.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -94,13 +95,23 @@ def _centroids(rows: np.ndarray, k: int, rng: np.random.Generator, rounds: int =
     return centres
 
 
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compress count vectors, which are mostly zeros."""
+    for b in batches:
+        yield b.assign(counts=[zlib.compress(c, 1) for c in b["counts"]])
+
+
+def _unpack(packed: pd.Series) -> np.ndarray:
+    return np.stack([np.frombuffer(zlib.decompress(c), dtype=np.float32) for c in packed])
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = 2000, centroids: int = 4, slack: float = 0.5, seed: int = 0) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``.
 
     At most ``sample_rows`` distinct texts are used (one for each language if there are
     more languages), in equal parts for each language, or all of a language that has
-    fewer: those with the lowest hashes. Texts are counted on the executors; only count
-    vectors reach the driver. The least accepted cosine is ``slack`` times the 1 %
+    fewer: those with the lowest hashes. Texts are counted on the executors; only packed
+    count vectors reach the driver, which unpacks those of one language at a time. The least accepted cosine is ``slack`` times the 1 %
     quantile of the sample's own.
     """
     rows = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -122,18 +133,22 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 2000, centroids: int =
             yield pd.DataFrame({"lang": b["lang"], "counts": [count_ngrams(t).tobytes() for t in b["text"]]})
 
     drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(seed))).join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    sample = drawn.select("text", "lang").mapInPandas(counted, "lang string, counts binary").orderBy("lang", "counts").toPandas()
-    counts = np.stack([np.frombuffer(c, dtype=np.float32) for c in sample["counts"]])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    rows_ = _unit(np.log1p(counts) * idf)
-    langs = sample["lang"].to_numpy()
+    ordered = drawn.select("text", "lang").mapInPandas(counted, "lang string, counts binary").orderBy("lang", "counts")
+    sample = ordered.mapInPandas(_pack, ordered.schema).toPandas()
+    by_language = dict(list(sample.groupby("lang")["counts"]))
+    used = sum((_unpack(packed) > 0).sum(axis=0) for packed in by_language.values())
+    idf = np.log((1 + len(sample)) / (1 + used)) + 1
+
+    def vectors(packed: pd.Series) -> np.ndarray:
+        return _unit(np.log1p(_unpack(packed)) * idf)
+
     names, centres, rng = [], [], np.random.default_rng(seed)
-    for lang in sorted(set(langs)):
-        found = _centroids(rows_[langs == lang], centroids, rng)
+    for lang, packed in by_language.items():
+        found = _centroids(vectors(packed), centroids, rng)
         names += [lang] * len(found)
         centres.append(found)
     centres = np.concatenate(centres).astype(np.float32)
-    own = (rows_ @ centres.T).max(axis=1)
+    own = np.concatenate([(vectors(packed) @ centres.T).max(axis=1) for packed in by_language.values()])
     return LanguageModel(names, centres, idf.astype(np.float32), float(slack * np.quantile(own, 0.01)))
 
 

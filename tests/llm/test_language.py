@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -47,3 +49,17 @@ def test_a_language_of_one_repeated_text_is_learned(spark, monkeypatch):
         model = language.fit_languages(docs, sample_rows=100, seed=seed)
         assert set(model.languages) == {"de", "en"} and model.predict(["the cat and the dog"])[0] == ["en"]
     assert [len(s) for s in sent] == [51, 51]
+
+
+def test_fitting_takes_little_memory_of_the_driver(spark):
+    # made-up texts of random letters: a full sample of four languages
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    rng = np.random.default_rng(0)
+    rows = [("".join(letters[i] for i in rng.integers(0, 27, 200)), "abcd"[n % 4]) for n in range(2000)]
+    docs = spark.createDataFrame(rows, "text string, lang string").localCheckpoint()
+    tracemalloc.start()
+    try:
+        assert len(language.fit_languages(docs).centroids) == 16
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
