@@ -87,19 +87,15 @@ def product_pairs(spark: SparkSession, data_dir: str, min_support: int = 2) -> D
     """Receipts holding each unordered pair of different products, for pairs with enough support.
 
     Every pair of a list is generated once per distinct list text (weighted by
-    its copies) by JVM array functions; long lists count in full.
+    its copies), item by item, so no list's pairs are held at once; long lists count in full.
     """
     lists = weighted_lists(_receipts(spark, data_dir)).select(
         "w", F.array_sort(F.array_distinct(clean_items("products"))).alias("s")
     )
-    pairs = F.expr(
-        "flatten(transform(sequence(1, size(s) - 1), i -> transform(slice(s, i + 1, size(s) - i), "
-        "y -> named_struct('product_a', element_at(s, i), 'product_b', y))))"
-    )
-    exploded = lists.where(F.size("s") >= 2).select("w", F.explode(pairs).alias("p"))
-    counted = exploded.groupBy(F.col("p.product_a").alias("product_a"), F.col("p.product_b").alias("product_b")).agg(
-        F.sum("w").alias("receipts")
-    )
+    firsts = lists.where(F.size("s") >= 2).select("w", "s", F.posexplode("s").alias("i", "product_a"))
+    later = F.slice("s", F.col("i") + 2, F.size("s"))
+    pairs = firsts.select("w", "product_a", F.explode(later).alias("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.sum("w").alias("receipts"))
     return counted.where(F.col("receipts") >= min_support)
 
 

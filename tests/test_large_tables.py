@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from martlet.plans import transactions
+from martlet.plans import receipts, transactions
+from martlet.sources.readers import RECEIPT_COLUMNS, text_schema
 
 D1, D2, D3 = (dt.date(2024, 3, day) for day in (1, 2, 3))
 
@@ -18,3 +19,13 @@ def test_only_repeated_transactions_are_counted(spark, tmp_root):
     assert sorted(map(tuple, found.collect())) == [(2, D1, D3, 3, 2), (3, D1, D2, 2, 0)]
     plan = optimized(found)  # parents come first
     assert plan.index("Expand") < plan.index("first_ins_dt#", plan.index("Filter")) < plan.index("Window")
+
+
+def test_pairs_of_a_long_list_are_made_one_by_one(spark, tmp_root):
+    lists = [",".join(f"P{n:03}" for n in range(300)), "P001, P000,P001", "P000", None]
+    slips = [{"products": text, "ins_dt": D1} for text in lists]
+    spark.createDataFrame(slips, text_schema(RECEIPT_COLUMNS).add("ins_dt", "date")).write.parquet(f"{tmp_root}/receipts.parquet")
+    pairs = receipts.product_pairs(spark, tmp_root, min_support=1)
+    assert pairs.count() == 300 * 299 // 2
+    assert [tuple(r) for r in pairs.where("receipts > 1").collect()] == [("P000", "P001", 2)]
+    assert "flatten(" not in optimized(pairs)
