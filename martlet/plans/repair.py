@@ -33,10 +33,11 @@ def write_fact_in_parts(inputs: MartInputs, table: WarehouseTable) -> None:
     """Build the fact of all load dates, each row with its card, in the parts that repairs need."""
     dim = typed_registrations(inputs.profiles).select("lty_id", "ins_dt", "cnsm_id")
     pairs = matched_transactions(inputs.transactions, inputs.receipts, inputs.receipts)
-    rows = fact_columns(attach_consumers(pairs, dim, match_date=True), extra=("loyalty_id",)).drop("has_receipt")
+    rows = attach_consumers(pairs, dim, inputs.receipts)
     unknown = F.col("loyalty_id").isNotNull() & F.col("cnsm_id").isNull()
-    part = F.concat(F.col("ins_ts").cast("string"), F.when(unknown, F.lit(WITHOUT_CONSUMER)).otherwise(F.lit("")))
-    replace_parts(rows.withColumn("part", part), "part", table, {})
+    part = F.concat(F.col("ins_dt").cast("string"), F.when(unknown, F.lit(WITHOUT_CONSUMER)).otherwise(F.lit("")))
+    together = rows.withColumn("part", part).hint("rebalance", "part")  # before keys and constants make the rows larger
+    replace_parts(fact_columns(together, extra=("loyalty_id", "part")), "part", table, {}, grouped=True)
 
 
 def nearest_holders(cards: DataFrame, profiles: DataFrame) -> DataFrame:

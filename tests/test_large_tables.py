@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from martlet.plans import receipts, transactions
-from martlet.sources.readers import RECEIPT_COLUMNS, text_schema
+from martlet.plans import mart, receipts, transactions
+from martlet.sources.readers import PROFILE_COLUMNS, RECEIPT_COLUMNS, text_schema
+from martlet.streaming.jobs import EXTRACT_SCHEMA
 
 D1, D2, D3 = (dt.date(2024, 3, day) for day in (1, 2, 3))
 
@@ -29,3 +30,29 @@ def test_pairs_of_a_long_list_are_made_one_by_one(spark, tmp_root):
     assert pairs.count() == 300 * 299 // 2
     assert [tuple(r) for r in pairs.where("receipts > 1").collect()] == [("P000", "P001", 2)]
     assert "flatten(" not in optimized(pairs)
+
+
+def test_fact_rows_do_not_move_again_to_find_consumers(spark):
+    txns = [(i, "M1", 5, 1.0, "PURCHASE", None, day) for i, day in [(1, D1), (1, D2), (2, D1), (3, D1)]]
+    slips = [("1", "L1", D1), (" 1", "L1", D1), ("1", "L2", D1), ("1", "L1", D2), ("2", None, D1), ("2", "L3", D1), ("x", "L1", D1)]
+    cards = [("C1", "L1", "a", D1), ("C1", "L1", "b", D1), ("C2", "L1", "a", D1), ("C2", "L1", "a", D1), ("C3", "L3", "a", D2), ("C4", None, "a", D1)]
+    feeds = mart.MartInputs(
+        spark.createDataFrame(txns, EXTRACT_SCHEMA),
+        spark.createDataFrame([{"sblp_transaction_id": i, "loyalty_id": c, "products": "P", "ins_dt": d} for i, c, d in slips], text_schema(RECEIPT_COLUMNS).add("ins_dt", "date")),
+        spark.createDataFrame([{"regis_cnsm_id": c, "regis_lty_id": l, "regis_city": t, "ins_dt": d} for c, l, t, d in cards], text_schema(PROFILE_COLUMNS).add("ins_dt", "date")),
+    )
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in zip(names, ("false", "-1")):
+            spark.conf.set(name, value)
+        fact = mart.fact_rows_of_dates(feeds, [D1, D2])
+        plan = fact._jdf.queryExecution().executedPlan().toString().split("\n")
+        found = sorted((r.txn_id, str(r.ins_ts), r.cnsm_id or "") for r in fact.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    held = [("1", str(D1), c) for c in ("C1", "C1", "C2")] * 2  # two copies of the receipt; one consumer has two registrations
+    assert found == sorted([*held, ("1", str(D1), ""), ("1", str(D2), ""), ("2", str(D1), ""), ("2", str(D1), ""), ("3", str(D1), "")])
+    moved = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(loyalty_id" in line]
+    assert moved and not any("products#" in below for below in moved)
