@@ -9,6 +9,7 @@ from martlet.functions import lenient_bigint
 from martlet.plans.mart import FACT_BACKFILL_SQL, FACT_COLUMNS, MartInputs, all_dates_fact_rows, fact_rows_of_dates
 from martlet.plans.sql_snippets import lenient_int_sql
 from martlet.plans.tables import PROFILES, RECEIPTS, TRANSACTIONS, read_table
+from martlet.session import ensure_checkpoint_dir
 
 AUDITED_FEEDS = (TRANSACTIONS, RECEIPTS, PROFILES)
 
@@ -30,15 +31,8 @@ def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def fact_partition_audit(spark: SparkSession, inputs: MartInputs, path: str) -> DataFrame:
-    """Per load date: rows that a written fact table lacks or has too many, against a fresh build.
-
-    Rows are compared without their random keys and with their number of
-    copies. A date is ``ok`` when nothing is missing or extra and keys are distinct.
-    """
-    table = spark.read.parquet(path).select(*FACT_COLUMNS)
-    days = inputs.transactions.select(F.col("ins_dt").alias("ins_ts")).distinct()
-    fresh = fact_rows_of_dates(inputs, [r[0] for r in days.collect()])
+def _compared(table: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per load date the rows and keys of ``table``, and the rows that it lacks or has too many, found row by row."""
     content = FACT_COLUMNS[1:]
     sides = table.select(*content, F.lit(1).alias("_n"), F.lit(0).alias("_f")).unionByName(
         fresh.select(*content, F.lit(0).alias("_n"), F.lit(1).alias("_f"))
@@ -51,11 +45,44 @@ def fact_partition_audit(spark: SparkSession, inputs: MartInputs, path: str) ->
         F.sum(F.greatest(F.col("_f") - F.col("_n"), zero)).alias("missing_rows"),
         F.sum(F.greatest(F.col("_n") - F.col("_f"), zero)).alias("extra_rows"),
     )
-    keys = table.groupBy("ins_ts").agg(F.countDistinct("rtl_txn_key").alias("table_keys"))
-    dates = days.unionByName(table.select("ins_ts")).distinct()
-    found = dates.join(compared, "ins_ts", "left").join(keys, "ins_ts", "left")
+    return compared.join(table.groupBy("ins_ts").agg(F.countDistinct("rtl_txn_key").alias("table_keys")), "ins_ts", "left")
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    """Per load date the number of fact rows and the sums of two hashes of each: equal for equal rows in any order."""
+    content = [F.array(*[F.isnull(c) for c in FACT_COLUMNS[1:]]), *FACT_COLUMNS[1:]]  # hashes pass over nulls
+    hashes = rows.select("ins_ts", *[F.xxhash64(F.lit(k), *content).alias(f"h{k}") for k in (1, 2)])
+    halves = [half for k in (1, 2) for half in (F.shiftright(f"h{k}", 32), F.col(f"h{k}").bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return hashes.groupBy("ins_ts").agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.sum(half) for half in halves]).alias("sums"))
+
+
+def fact_partition_audit(spark: SparkSession, inputs: MartInputs, path: str) -> DataFrame:
+    """Per load date: rows that a written fact table lacks or has too many, against a fresh build.
+
+    Rows are compared without their random keys and with their number of
+    copies. A date is ``ok`` when nothing is missing or extra and keys are distinct.
+
+    Both sides are first summed up by load date where they lie. Only dates whose sums
+    differ, or that may hold a key twice, are then compared row by row.
+    """
+    ensure_checkpoint_dir(spark)
+    table = spark.read.parquet(path).select(*FACT_COLUMNS)
+    days = inputs.transactions.select(F.col("ins_dt").alias("ins_ts")).distinct()
+    loaded = [r[0] for r in days.collect()]
+    fresh = _sums(fact_rows_of_dates(inputs, loaded)).toDF("ins_ts", "fresh_rows", "fresh_sums")
+    keys = table.select("ins_ts", F.xxhash64("rtl_txn_key").alias("key"), F.col("rtl_txn_key").isNotNull().alias("has_key")).where("has_key")
+    keys = keys.groupBy("ins_ts", "key").agg(F.count(F.lit(1)).alias("n")).groupBy("ins_ts").agg(F.count(F.lit(1)).alias("table_keys"), F.max("n").alias("most"))
+    summed = _sums(table).join(fresh, "ins_ts", "full").join(keys, "ins_ts", "left").checkpoint()
+    same = F.coalesce((F.col("sums") == F.col("fresh_sums")) & (F.col("rows") == F.col("fresh_rows")) & (F.coalesce("most", F.lit(1)) == 1), F.lit(False))
+    none = F.lit(0).alias
+    found = summed.where(same).select("ins_ts", F.col("rows").alias("table_rows"), "fresh_rows", none("missing_rows"), none("extra_rows"), "table_keys")
+    unlike = [r[0] for r in summed.where(~same & F.col("ins_ts").isNotNull()).select("ins_ts").collect()]
+    if unlike:
+        again = fact_rows_of_dates(inputs, [day for day in loaded if day in set(unlike)])
+        found = found.unionByName(_compared(table.where(F.col("ins_ts").isin(unlike)), again))
+    out = days.unionByName(table.select("ins_ts")).distinct().join(found, "ins_ts", "left")
     counts = ("table_rows", "fresh_rows", "table_keys", "missing_rows", "extra_rows")
-    out = found.select("ins_ts", *[F.coalesce(c, zero).cast("bigint").alias(c) for c in counts])
+    out = out.select("ins_ts", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
     return out.withColumn("ok", F.expr("missing_rows = 0 AND extra_rows = 0 AND table_keys = table_rows"))
 
 

@@ -8,9 +8,9 @@ Transaction-to-receipt matching keeps the mart's established rule: a
 transaction of day ``D`` pairs with each of its receipts loaded on ``D``; one
 with no receipt on any date keeps a single row with empty receipt values; one
 whose receipts were all loaded on other dates produces no row. The rule is
-expressed as an inner join with that day's receipts plus an anti join against
-the receipt key column of all dates, so older receipt partitions are read for
-one column only.
+expressed as one join with that day's receipts, plus a marker for each
+transaction whose receipts are all of other dates. Markers are found from keys
+alone, so of older receipts only the key is read.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from martlet.plans.tables import (
     read_table,
 )
 from martlet.session import path_exists, scratch_path
-from martlet.sources.writers import WarehouseTable, publish_table, replace_partitions
+from martlet.sources.writers import WarehouseTable, in_slices, publish_table, replace_partitions
 
 REGIS_DIM = "regis_dim"
 CHILD_DIM = "child_dim"
@@ -143,30 +143,33 @@ def receipt_keys(receipts: DataFrame) -> DataFrame:
     return receipts.select(lenient_bigint("sblp_transaction_id").alias("r_txn_id")).where(F.col("r_txn_id").isNotNull())
 
 
-def matched_transactions(transactions: DataFrame, receipts_same_day: DataFrame, all_receipts: DataFrame) -> DataFrame:
+def matched_transactions(transactions: DataFrame, receipts_same_day: DataFrame, all_receipts: DataFrame, days: int | None = None) -> DataFrame:
     """Transactions paired with their same-day receipts, or alone when no receipt exists.
 
     Output: the transaction columns, the receipt value columns (NULL for a lone
-    transaction) and ``has_receipt``.
+    transaction) and ``has_receipt``. With the number of load dates in ``days`` the
+    rows lie together by load date (see ``in_slices``).
+
+    Whole rows move once. Which transactions have receipts on other dates only is found
+    from the keys alone; such a transaction meets a row that is no receipt, and goes.
     """
-    rec = receipts_same_day.select(
-        lenient_bigint("sblp_transaction_id").alias("r_txn_id"),
-        F.col("ins_dt").alias("r_ins_dt"),
-        *RECEIPT_VALUE_COLUMNS,
-    ).where(F.col("r_txn_id").isNotNull())
-    t = transactions.alias("t")
-    paired = (
-        t.join(rec, (F.col("t.app_transaction_id") == rec.r_txn_id) & (F.col("t.ins_dt") == rec.r_ins_dt), "inner")
-        .select("t.*", *RECEIPT_VALUE_COLUMNS)
-        .withColumn("has_receipt", F.lit(True))
+    keys = all_receipts.select(lenient_bigint("sblp_transaction_id").alias("r_txn_id"), F.col("ins_dt").alias("r_ins_dt"))
+    keys = keys.where(F.col("r_txn_id").isNotNull())
+    own, apart = F.col("app_transaction_id") == F.col("r_txn_id"), F.datediff("r_ins_dt", "ins_dt")
+    elsewhere = transactions.select("app_transaction_id", "ins_dt").join(keys, own & (apart != 0), "left_semi").join(keys, own & (apart == 0), "left_anti")
+    met = (
+        receipts_same_day.select(lenient_bigint("sblp_transaction_id").alias("app_transaction_id"), "ins_dt", *RECEIPT_VALUE_COLUMNS, F.lit(True).alias("has_receipt"))
+        .where(F.col("app_transaction_id").isNotNull())
+        .unionByName(elsewhere.distinct().withColumn("has_receipt", F.lit(False)), allowMissingColumns=True)
     )
-    keys = receipt_keys(all_receipts)
-    lone = (
-        transactions.join(keys, transactions.app_transaction_id == keys.r_txn_id, "left_anti")
-        .select(transactions["*"], *[F.lit(None).cast("string").alias(c) for c in RECEIPT_VALUE_COLUMNS])
-        .withColumn("has_receipt", F.lit(False))
+    on = ["app_transaction_id", "ins_dt"]
+    if days is not None:
+        transactions, met = (in_slices(rows, "ins_dt", "app_transaction_id", days) for rows in (transactions, met))
+        on = ["ins_dt", "_slice", "app_transaction_id"]
+    return (
+        transactions.join(met, on, "left").where(F.col("has_receipt").isNull() | F.col("has_receipt"))
+        .select(*transactions.columns, *RECEIPT_VALUE_COLUMNS, F.col("has_receipt").isNotNull().alias("has_receipt"))
     )
-    return paired.unionByName(lone)
 
 
 def known_cards(receipts: DataFrame, regis_dim: DataFrame) -> DataFrame:
@@ -183,23 +186,24 @@ def known_cards(receipts: DataFrame, regis_dim: DataFrame) -> DataFrame:
     return once.groupBy("app_transaction_id", "ins_dt").agg(cards.alias("cards"))
 
 
-def attach_consumers(pairs: DataFrame, regis_dim: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+def attach_consumers(pairs: DataFrame, regis_dim: DataFrame, receipts: DataFrame | None = None, days: int | None = None) -> DataFrame:
     """Join each pair to every dimension row with the same loyalty id.
 
     With ``receipts``, those that the pairs were made of, the dimension row must also
     be of the pair's load date (used when many dates are built at once); otherwise the
     dimension is taken as published. Few cards are known on their own date, so they are
     first looked up for the receipts' keys alone and then joined by transaction and
-    date, by which the pairs already lie together: whole rows do not move again. Rows
-    without a loyalty id cannot match and skip the join.
+    date, by which the pairs already lie together (or by load date, with ``days``):
+    whole rows do not move again.
     """
-    keyed = pairs.where(F.col("loyalty_id").isNotNull())
-    if receipts is None:
-        dim = regis_dim.select(F.col("lty_id").alias("d_lty_id"), "cnsm_id")
-        joined = keyed.join(dim, keyed.loyalty_id == dim.d_lty_id, "left").drop("d_lty_id")
-    else:
-        found = keyed.join(known_cards(receipts, regis_dim), ["app_transaction_id", "ins_dt"], "left")
-        joined = found.select(*pairs.columns, F.inline_outer(F.try_element_at("cards", "loyalty_id")))
+    if receipts is not None:
+        known, on = known_cards(receipts, regis_dim), ["app_transaction_id", "ins_dt"]
+        if days is not None:
+            known, on = in_slices(known, "ins_dt", "app_transaction_id", days), ["ins_dt", "_slice", "app_transaction_id"]
+        return pairs.join(known, on, "left").select(*pairs.columns, F.inline_outer(F.try_element_at("cards", "loyalty_id")))
+    keyed = pairs.where(F.col("loyalty_id").isNotNull())  # rows without a loyalty id cannot match and skip the join
+    dim = regis_dim.select(F.col("lty_id").alias("d_lty_id"), "cnsm_id")
+    joined = keyed.join(dim, keyed.loyalty_id == dim.d_lty_id, "left").drop("d_lty_id")
     keyless = pairs.where(F.col("loyalty_id").isNull()).withColumn("cnsm_id", F.lit(None).cast("string"))
     return joined.unionByName(keyless)
 
@@ -401,14 +405,14 @@ def all_dates_fact_rows(spark: SparkSession, data_dir: str, with_key: bool = Fal
 def fact_rows_of_dates(inputs: MartInputs, dates: Sequence[dt.date], with_key: bool = True, grouped: bool = False) -> DataFrame:
     """Fact rows of the given load dates; of other dates only the receipts' key column is read.
 
-    With ``grouped`` the rows lie together by load date, for a write by date. They are
-    moved before keys, constants and derived columns are added, which would triple their size.
+    With ``grouped`` the rows lie together by load date, for a write by date: transactions
+    and receipts are brought together in this way, and their rows stay where they meet.
     """
     chosen = F.col("ins_dt").isin(list(dates))
     dim = typed_registrations(inputs.profiles.where(chosen)).select("lty_id", "ins_dt", "cnsm_id")
-    receipts = inputs.receipts.where(chosen)
-    rows = attach_consumers(matched_transactions(inputs.transactions.where(chosen), receipts, inputs.receipts), dim, receipts)
-    return fact_columns(rows.hint("rebalance", "ins_dt") if grouped else rows, with_key=with_key)
+    receipts, days = inputs.receipts.where(chosen), len(dates) if grouped else None
+    pairs = matched_transactions(inputs.transactions.where(chosen), receipts, inputs.receipts, days)
+    return fact_columns(attach_consumers(pairs, dim, receipts, days), with_key=with_key)
 
 
 def backfill_fact(

@@ -1,9 +1,14 @@
 """Steps whose plan decides whether they still fit when tables are large."""
 
 import datetime as dt
+from contextlib import contextmanager
 
-from martlet.plans import mart, receipts, transactions
+from pyspark.sql import functions as F
+
+from martlet.plans import audit, mart, receipts, transactions
+from martlet.session import rows_stay_grouped
 from martlet.sources.readers import PROFILE_COLUMNS, RECEIPT_COLUMNS, text_schema
+from martlet.sources.writers import replace_partitions
 from martlet.streaming.jobs import EXTRACT_SCHEMA
 
 D1, D2, D3 = (dt.date(2024, 3, day) for day in (1, 2, 3))
@@ -56,3 +61,52 @@ def test_fact_rows_do_not_move_again_to_find_consumers(spark):
     assert found == sorted([*held, ("1", str(D1), ""), ("1", str(D2), ""), ("2", str(D1), ""), ("2", str(D1), ""), ("3", str(D1), "")])
     moved = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(loyalty_id" in line]
     assert moved and not any("products#" in below for below in moved)
+
+
+@contextmanager
+def plain_plans(spark):
+    """Plans as they are when no table is small enough to be broadcast."""
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in zip(names, ("false", "-1")):
+            spark.conf.set(name, value)
+        with rows_stay_grouped(spark):
+            yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def times_moved(df, column) -> int:
+    """How many shuffles of the plan carry ``column``."""
+
+    def walk(node) -> int:
+        below = node.children()
+        here = node.nodeName().startswith("Exchange") and f"{column}#" in node.output().toString()
+        return here + sum(walk(below.apply(k)) for k in range(below.size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_transactions_and_receipts_move_once_into_the_fact(spark, small_dir):
+    with plain_plans(spark):
+        fact = mart.fact_rows_of_dates(mart.MartInputs.from_tables(spark, small_dir), [D1, D2], grouped=True)
+        assert times_moved(fact, "products") == times_moved(fact, "transaction_point_value") == 1
+        assert fact.count() > 0
+
+
+def test_a_sound_fact_is_not_compared_row_by_row(spark, small_dir, tmp_root, monkeypatch):
+    inputs, path = mart.MartInputs.from_tables(spark, small_dir), f"{tmp_root}/fact"
+    mart.backfill_fact(spark, inputs, path)
+    compared, asked = audit._compared, []
+    monkeypatch.setattr(audit, "_compared", lambda table, fresh: asked.append(fresh) or compared(table, fresh))
+    sound = audit.fact_partition_audit(spark, inputs, path).collect()
+    assert sound and all(r.ok for r in sound) and not asked
+    day = next(r.ins_ts for r in sound if r.table_rows > 1)
+    rows = spark.read.parquet(path).where(F.col("ins_ts") == F.lit(day)).collect()
+    changed = [rows[0].asDict() | {"rtl_txn_ext_char_1": None, "rtl_txn_ext_char_2": rows[0].rtl_txn_ext_char_1 or "x"}, *(r.asDict() for r in rows[1:])]
+    replace_partitions(spark.createDataFrame(changed, spark.read.parquet(path).schema), path, "ins_ts", [day])
+    found = {r.ins_ts: r for r in audit.fact_partition_audit(spark, inputs, path).collect()}
+    assert len(asked) == 1 and [d for d, r in found.items() if not r.ok] == [day]
+    assert (found[day].missing_rows, found[day].extra_rows, found[day].table_keys) == (1, 1, len(rows))
