@@ -24,7 +24,7 @@ from martlet.plans.mart import (
 )
 from martlet.plans.tables import Warehouse
 from martlet.session import ensure_checkpoint_dir
-from martlet.sources.writers import WarehouseTable, replace_parts
+from martlet.sources.writers import WarehouseTable, in_slices, replace_parts
 
 WITHOUT_CONSUMER = "-without-consumer"  # ends the name of parts whose cards were unknown on their own date
 
@@ -32,12 +32,12 @@ WITHOUT_CONSUMER = "-without-consumer"  # ends the name of parts whose cards wer
 def write_fact_in_parts(inputs: MartInputs, table: WarehouseTable) -> None:
     """Build the fact of all load dates, each row with its card, in the parts that repairs need."""
     dim = typed_registrations(inputs.profiles).select("lty_id", "ins_dt", "cnsm_id")
-    pairs = matched_transactions(inputs.transactions, inputs.receipts, inputs.receipts)
-    rows = attach_consumers(pairs, dim, inputs.receipts)
+    days = inputs.transactions.select("ins_dt").distinct().count()
+    pairs = matched_transactions(inputs.transactions, inputs.receipts, inputs.receipts, days)
+    rows = attach_consumers(pairs, dim, inputs.receipts, days)
     unknown = F.col("loyalty_id").isNotNull() & F.col("cnsm_id").isNull()
     part = F.concat(F.col("ins_dt").cast("string"), F.when(unknown, F.lit(WITHOUT_CONSUMER)).otherwise(F.lit("")))
-    together = rows.withColumn("part", part).hint("rebalance", "part")  # before keys and constants make the rows larger
-    replace_parts(fact_columns(together, extra=("loyalty_id", "part")), "part", table, {}, grouped=True)
+    replace_parts(fact_columns(rows.withColumn("part", part), extra=("loyalty_id", "part")), "part", table, {}, grouped=True)
 
 
 def nearest_holders(cards: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -78,11 +78,12 @@ def repair_consumers(profiles: DataFrame, table: WarehouseTable) -> list[str]:
         return []
     touched = {f"{day}{WITHOUT_CONSUMER}" for day in dates}
     old = spark.read.parquet(*[folder for part, folder in waiting.items() if part in touched])
-    tried = old.where(missing).drop("cnsm_id").join(found, ["loyalty_id", "ins_ts"], "left")
+    asking, known = (in_slices(rows, "ins_ts", "loyalty_id", len(dates)) for rows in (old.where(missing).drop("cnsm_id"), found))
+    tried = asking.join(known, ["ins_ts", "_slice", "loyalty_id"], "left").drop("_slice")
     tried = tried.withColumn("rtl_txn_key", F.when(missing, F.col("rtl_txn_key")).otherwise(surrogate_key()))
     rows = old.where(~missing).unionByName(tried)
     part = F.concat(F.col("ins_ts").cast("string"), F.lit(WITHOUT_CONSUMER))
-    replace_parts(rows.withColumn("part", part), "part", table, {p: f for p, f in parts.items() if p not in touched})
+    replace_parts(rows.withColumn("part", part), "part", table, {p: f for p, f in parts.items() if p not in touched}, grouped=True)
     return dates
 
 
