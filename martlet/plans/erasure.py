@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import lenient_bigint
 from martlet.session import add_text_file, path_exists
-from martlet.sources.writers import replace_partitions
+from martlet.sources.writers import in_slices, replace_partitions, write_grouped
 
 FEEDS = ("receipts", "profiles", "addresses", "transactions")
 REPORT = "feed STRING, ins_dt DATE, rows BIGINT, erased BIGINT"
@@ -57,27 +57,52 @@ def marked_rows(spark: SparkSession, staging_root: str, feed: str, consumers: Da
     return both.withColumn("_erased", F.col("_card") | F.col("_sold")).drop("_card", "_sold")
 
 
+# What tells whether a row is erased; rows of a load date that agree in it stay or go together.
+KEYS = {
+    "receipts": lambda: (consumer_of("loyalty_id", "L"), lenient_bigint("sblp_transaction_id").cast("string")),
+    "profiles": lambda: (plain_id("regis_cnsm_id"),),
+    "addresses": lambda: (plain_id("consumer_id"),),
+    "transactions": lambda: (consumer_of("internal_member_id", "M"),),
+}
+
+
+def _key(feed: str) -> Column:
+    return F.to_json(F.array(*KEYS[feed]()))
+
+
+def _day() -> Column:
+    """The load date as a number that is never null."""
+    return F.coalesce(F.unix_date("ins_dt"), F.lit(-1 << 31))
+
+
 def erase_consumers(spark: SparkSession, consumers: DataFrame, staging_root: str, run: str | None = None) -> DataFrame:
     """Erase ``consumers`` (``consumer_id``) from the staged feeds; rows before and rows erased per feed and load date.
 
     A stopped run is taken up again by giving its name, and the same consumers.
+    Which keys to erase is found without the rest of the rows; whole rows then move once.
     """
     root = staging_root.rstrip("/")
     job, report = f"{root}_erasure/{run or uuid.uuid4().hex}", spark.createDataFrame([], REPORT)
     for feed in FEEDS:
-        counts, kept, done = (f"{job}/{feed}/{name}" for name in ("counts", "kept", "done"))
+        gone, counts, kept, done = (f"{job}/{feed}/{name}" for name in ("gone", "counts", "kept", "done"))
         if not path_exists(spark, f"{counts}/_SUCCESS"):
-            by_day = marked_rows(spark, root, feed, consumers).groupBy("ins_dt")
-            by_day.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_erased").alias("erased")).write.mode("overwrite").parquet(counts)
+            marked = marked_rows(spark, root, feed, consumers).where("_erased").select(_day().alias("_day"), _key(feed).alias("_key"))
+            marked.groupBy("_day", "_key").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(gone)
+            erased = spark.read.parquet(gone).groupBy("_day").agg(F.sum("rows").alias("erased"))
+            present = spark.read.parquet(f"{root}/{feed}").select(F.col("ins_dt").cast("date")).groupBy("ins_dt").agg(F.count(F.lit(1)).alias("rows"))
+            by_day = present.withColumn("_day", _day()).join(erased, "_day", "left")
+            by_day.select("ins_dt", "rows", F.coalesce("erased", F.lit(0)).cast("bigint").alias("erased")).write.mode("overwrite").parquet(counts)
         counted = spark.read.parquet(counts)
         report = report.unionByName(counted.select(F.lit(feed).alias("feed"), "*"))
         days = [] if path_exists(spark, done) else [r[0] for r in counted.where("erased > 0").select("ins_dt").collect()]
         if days:
+            rows = spark.read.parquet(f"{root}/{feed}").withColumn("ins_dt", F.col("ins_dt").cast("date"))
             if not path_exists(spark, f"{kept}/_SUCCESS"):
                 chosen = F.col("ins_dt").isin([d for d in days if d]) | (F.lit(None in days) & F.col("ins_dt").isNull())
-                rows = marked_rows(spark, root, feed, consumers).where(chosen)
-                rows.where("NOT _erased").drop("_erased").write.mode("overwrite").parquet(kept)
-            replace_partitions(spark.read.parquet(kept), f"{root}/{feed}", "ins_dt", days)
+                staged = in_slices(rows.where(chosen).withColumn("_day", _day()), "_day", _key(feed), len(days)).withColumn("_key", _key(feed))
+                erased = in_slices(spark.read.parquet(gone).select("_day", "_key"), "_day", "_key", len(days))
+                write_grouped(staged.join(erased, ["_day", "_slice", "_key"], "left_anti").select(*rows.columns), kept, "ins_dt", whole=True)
+            replace_partitions(spark.read.schema(rows.schema).parquet(kept), f"{root}/{feed}", "ins_dt", days, True)  # grouped
         if not path_exists(spark, done):
             add_text_file(spark, done, "")
     return report

@@ -5,10 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from martlet.plans import audit, mart, receipts, transactions
+from martlet.plans import audit, erasure, mart, receipts, repair, transactions
 from martlet.session import rows_stay_grouped
 from martlet.sources.readers import PROFILE_COLUMNS, RECEIPT_COLUMNS, text_schema
-from martlet.sources.writers import replace_partitions
+from martlet.sources.writers import WarehouseTable, replace_partitions
 from martlet.streaming.jobs import EXTRACT_SCHEMA
 
 D1, D2, D3 = (dt.date(2024, 3, day) for day in (1, 2, 3))
@@ -110,3 +110,19 @@ def test_a_sound_fact_is_not_compared_row_by_row(spark, small_dir, tmp_root, mon
     found = {r.ins_ts: r for r in audit.fact_partition_audit(spark, inputs, path).collect()}
     assert len(asked) == 1 and [d for d, r in found.items() if not r.ok] == [day]
     assert (found[day].missing_rows, found[day].extra_rows, found[day].table_keys) == (1, 1, len(rows))
+
+
+def test_repaired_and_left_rows_move_once(spark, small_dir, tmp_root, monkeypatch):
+    seen = {}
+    look = lambda name, column, write: lambda rows, *a, **k: seen.setdefault(name, []).append(times_moved(rows, column)) or write(rows, *a, **k)
+    inputs, table = mart.MartInputs.from_tables(spark, small_dir), WarehouseTable("fact", path=f"{tmp_root}/fact")
+    monkeypatch.setattr(repair, "replace_parts", look("fact", "rtl_txn_ext_char_3", repair.replace_parts))
+    monkeypatch.setattr(erasure, "write_grouped", look("feeds", "products", erasure.write_grouped))
+    with plain_plans(spark):
+        repair.write_fact_in_parts(inputs, table)
+        assert repair.repair_consumers(inputs.profiles, table)
+        for feed, rows in (("transactions", inputs.transactions), ("receipts", inputs.receipts), ("profiles", inputs.profiles), ("addresses", inputs.addresses.withColumn("ins_dt", F.lit(None).cast("date")))):
+            rows.write.partitionBy("ins_dt").parquet(f"{tmp_root}/staged/{feed}")
+        gone = inputs.profiles.select(F.col("regis_cnsm_id").alias("consumer_id")).where("consumer_id LIKE '%7'")
+        assert erasure.erase_consumers(spark, gone, f"{tmp_root}/staged").where("feed = 'receipts' AND erased > 0").count()
+    assert seen["fact"][-1] == 1 and seen["feeds"][0] == 1

@@ -111,6 +111,14 @@ def test_erasure_goes_on_after_a_stop_and_then_finds_nothing(spark, tmp_root, mo
     assert rows(spark.read.parquet(f"{root}/profiles")) == [("C2", a), ("C2", b)]
 
 
+def test_a_feed_may_lose_all_its_rows(spark, tmp_root):
+    gone, a, b = staged(spark, f"{tmp_root}/staging")
+    both = gone.union(spark.createDataFrame([("c2",)], "consumer_id STRING"))
+    report = erasure.erase_consumers(spark, both, f"{tmp_root}/staging")
+    assert rows(report.where("feed = 'profiles'")) == [("profiles", a, 2, 2), ("profiles", b, 1, 1)]
+    assert spark.read.parquet(f"{tmp_root}/staging/profiles").count() == 0
+
+
 def test_report_equals_its_sql(spark, few_days):
     con = duckdb.connect()
     for name in ("txn_sync", "receipts", "profiles"):
