@@ -2,12 +2,14 @@
 
 import datetime as dt
 from contextlib import contextmanager
+from threading import Barrier
 
+import pytest
 from pyspark.sql import functions as F
 
-from martlet.plans import audit, erasure, mart, receipts, repair, transactions
+from martlet.plans import audit, erasure, mart, receipts, repair, staging, transactions
 from martlet.session import rows_stay_grouped
-from martlet.sources.readers import PROFILE_COLUMNS, RECEIPT_COLUMNS, text_schema
+from martlet.sources.readers import PROFILE_COLUMNS, RECEIPT_COLUMNS, EmptyInputError, text_schema
 from martlet.sources.writers import WarehouseTable, replace_partitions
 from martlet.streaming.jobs import EXTRACT_SCHEMA
 
@@ -126,3 +128,19 @@ def test_repaired_and_left_rows_move_once(spark, small_dir, tmp_root, monkeypatc
         gone = inputs.profiles.select(F.col("regis_cnsm_id").alias("consumer_id")).where("consumer_id LIKE '%7'")
         assert erasure.erase_consumers(spark, gone, f"{tmp_root}/staged").where("feed = 'receipts' AND erased > 0").count()
     assert seen["fact"][-1] == 1 and seen["feeds"][0] == 1
+
+
+def test_load_dates_are_staged_side_by_side(spark, tmp_root, monkeypatch):
+    days, rows = [f"2024-03-0{k}" for k in (1, 2, 3, 4)], spark.range(12).withColumnRenamed("id", "app_transaction_id")
+    for k, day in enumerate(days):
+        rows.limit(3 * k).write.parquet(f"{tmp_root}/source/{day}")
+    feeds = {day: {"transactions": staging.FeedSpec("transactions", "parquet", f"{tmp_root}/source/{day}")} for day in days}
+    stage, together = staging.stage_feed, Barrier(3, timeout=60)
+    with monkeypatch.context() as m:
+        m.setattr(staging, "stage_feed", lambda *a: (together.wait(), stage(*a)))  # goes on once three dates are under way
+        staging.stage_load_dates(spark, ["transactions", "unknown"], {day: feeds[day] for day in days[1:]}, f"{tmp_root}/staged", at_once=3)
+    counts = lambda: {str(r.ins_dt): r.rows for r in staging.staged_counts(spark, f"{tmp_root}/staged", ["transactions"]).collect()}
+    assert counts() == {"2024-03-02": 3, "2024-03-03": 6, "2024-03-04": 9}
+    with pytest.raises(EmptyInputError):
+        staging.stage_load_dates(spark, ["transactions"], feeds, f"{tmp_root}/staged")
+    assert counts() == {"2024-03-02": 3, "2024-03-03": 6, "2024-03-04": 9}
