@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -115,10 +115,12 @@ def common_groups(docs: DataFrame, window: int) -> tuple[int, np.ndarray]:
                     groups, which = np.unique(chosen, return_inverse=True)
                     yield pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int64)), pa.array(np.bincount(which, counts).astype(np.int64))], names=["word_group", "windows"])
 
-    chosen = docs.select("text").mapInArrow(count, "word_group long, windows long").groupBy("word_group").agg(F.sum("windows").alias("windows")).checkpoint()
-    total = chosen.agg(F.sum("windows")).first()[0] or 0
-    most = max(BUCKET // 4, total // MOST_COMMON)
-    found = chosen.where(F.col("windows") > most).select("word_group").collect()  # MOST_COMMON at most
+    chosen = docs.select("text").mapInArrow(count, "word_group long, windows long").groupBy("word_group").agg(F.sum("windows").alias("windows"))
+    # nearly all groups are rare: they are only summed up on the way, so that they take no room in the checkpoint folder
+    sums = Observation()
+    often = chosen.observe(sums, F.sum("windows").alias("total")).where(F.col("windows") > BUCKET // 4).checkpoint()
+    total = sums.get["total"] or 0
+    found = often.where(F.col("windows") > total // MOST_COMMON).select("word_group").collect()  # MOST_COMMON at most
     return total, np.sort(np.array([r[0] for r in found], dtype=np.uint64))
 
 

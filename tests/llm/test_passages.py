@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -83,3 +84,19 @@ def test_empty_table_and_short_texts(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert passages.remove_repeated_passages(df.limit(0)).count() == 0
     assert {tuple(r) for r in passages.remove_repeated_passages(df).collect()} == {(1, "a b", 2, 0), (2, None, 0, 0)}
+
+
+def test_rare_word_groups_take_no_room_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BUCKET", 400)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def written():
+        return sum(os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(folder) for f in files)
+
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(400)] + [" ".join(f"n{i}" for i in range(24))] * 300
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    before = written()
+    total, common = passages.common_groups(docs, 20)
+    assert total == 400 * 181 + 300 * 5 and 1 <= len(common) <= 5
+    assert written() - before < 20_000
