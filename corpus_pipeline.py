@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2048 tokens; each piece comes with its token ids."""
-    return pack_documents(docs, with_ids=True)
+    return pack_documents(docs, with_ids=True, keep_words=False)
 
 
 STAGES = [

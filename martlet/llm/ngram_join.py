@@ -145,9 +145,12 @@ def _grouped(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [(t or "").lower().split() for t in batch["text"]]
-            keys = [band_keys(ngram_set(w, n), bands, rows).tobytes() if w else None for w in words]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"], "node": [_node(w) for w in words], "bands": keys})
+            nodes, keys = [], []
+            for text in batch["text"]:  # the words of one text at a time: those of a batch take ten times its memory
+                words = (text or "").lower().split()
+                nodes.append(_node(words))
+                keys.append(band_keys(ngram_set(words, n), bands, rows).tobytes() if words else None)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"], "node": nodes, "bands": keys})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = texts.withColumn("digest", F.xxhash64("text")).mapInPandas(sketch, "doc_id long, digest long, node long, bands binary").checkpoint()

@@ -59,19 +59,27 @@ class _WordIds(dict):
             self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def forget(self) -> None:
+        self.clear()
+        self._before = {}
+
 
 @cache
 def _word_ids(path: str) -> _WordIds:
     return _WordIds(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, with_ids: bool = False, keep_words: bool = True) -> DataFrame:
     """Tokenise ``doc_id``, ``text`` and cut each document into pieces of at most ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length``,
     ``ids_crc32`` (of the ids as little-endian uint32) and, if asked for, ``ids``.
     Every document ends with ``end_id``; a null text is an empty document of that
     id alone. The tokenizer must drop white space; its file must exist on all executors.
+
+    Python workers keep the ids of up to a million words for their next tasks, which saves
+    about a quarter of the time. Spark uses the same workers for other steps too: where these
+    need the memory, ``keep_words=False`` gives it back at the end of each task.
     """
     fields = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
 
@@ -86,6 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
             out = pd.DataFrame(rows, columns=[f.split()[0] for f in fields.split(", ")])
             yield out.astype({"doc_id": "Int64"})
+        if not keep_words:
+            words.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, fields)
 
@@ -197,14 +207,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return full.unionByName(dealt.groupBy("_group").applyInPandas(packed, full.schema)).drop("_row")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, with_ids: bool = False, keep_words: bool = True) -> DataFrame:
     """Tokenise, cut and pack documents; see ``token_pieces`` and ``pack_pieces``.
 
     Without a path, the tokenizer is ``word_bpe_49k.json`` in the folder that
     the environment variable TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(token_pieces(docs, path, capacity, with_ids=with_ids), capacity)
+    return pack_pieces(token_pieces(docs, path, capacity, with_ids=with_ids, keep_words=keep_words), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

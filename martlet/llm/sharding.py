@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,8 @@ def number_rows(df: DataFrame, keys: list[str], out: str) -> tuple[DataFrame, in
         total += size
     if not starts:
         return placed.withColumn(out, F.lit(0).cast("long")).drop("_at"), 0
-    offsets = df.sparkSession.createDataFrame(list(starts.items()), "_part long, _start long")
+    # an Arrow table goes to Spark as it is; a list would start Python workers on the executors
+    offsets = df.sparkSession.createDataFrame(pa.table({"_part": list(starts), "_start": list(starts.values())}))
     numbered = placed.withColumn("_part", part.cast("long")).join(F.broadcast(offsets), "_part")
     within = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
     return numbered.withColumn(out, F.col("_start") + within).drop("_at", "_part", "_start"), total

@@ -1,7 +1,9 @@
 import os
+import shutil
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,3 +53,21 @@ def test_pieces_match_the_tokenizer(spark, small_dir):
         ends = np.cumsum([n for _, n in sorted(used)])
         assert [o for o, _ in sorted(used)] == [0, *ends[:-1]] and ends[-1] <= 256
     assert packing.pack_documents(docs.limit(0), PATH).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(PATH), reason="needs the tokenizer files")
+def test_workers_give_back_the_memory_of_words(spark, tmp_root):
+    own = shutil.copy(PATH, tmp_root)  # workers keep words by path, and other tests use the first one
+    docs = spark.range(0, 2000, 1, 8).selectExpr("id as doc_id", "concat('word', id, ' again') as text")
+
+    def held(batches):
+        for _ in batches:
+            yield pd.DataFrame({"words": [len(packing._word_ids(own)) + len(packing._word_ids(own)._before)]})
+
+    def most():
+        return max(r.words for r in spark.range(0, 32, 1, 32).mapInPandas(held, "words long").collect())
+
+    pieces = packing.token_pieces(docs, own, 2048, keep_words=False).collect()
+    assert most() == 0
+    assert sorted(pieces) == sorted(packing.token_pieces(docs, own, 2048).collect())
+    assert most() > 0

@@ -38,3 +38,10 @@ def test_written_shards_hold_every_row(spark, tmp_root):
     back = spark.read.parquet(f"{tmp_root}/shards")
     assert {r["shard"]: r["count"] for r in back.groupBy("shard").count().collect()} == {0: 25, 1: 25, 2: 25, 3: 25}
     assert sorted(r.id for r in back.collect()) == list(range(100))
+
+
+def test_numbering_needs_no_python_workers(spark):
+    numbered, n = sharding.number_rows(spark.range(100).selectExpr("99 - id as id"), ["id"], "number")
+    assert n == 100 and all(r.id == r.number for r in numbered.collect())
+    # the first number of each partition comes as rows of the plan, not as an RDD that Python makes
+    assert "LocalRelation" in numbered._jdf.queryExecution().optimizedPlan().toString()
